@@ -216,18 +216,26 @@ def duplicate_history_keys(history: DataFrame) -> DataFrame:
 
 
 def history_rows_by_run(history: DataFrame) -> DataFrame:
-    """Per writing run (ingestBy, ingestAt): rows, snapshot span, and rows replaying an earlier run."""
-    first_write = Window.partitionBy("id", "timestamp")
-    keyed = F.col("id").isNotNull() & F.col("timestamp").isNotNull()
-    marked = history.withColumn(
-        "_replayed",
-        keyed & (F.col("ingestAt") > F.min(F.when(keyed, F.col("ingestAt"))).over(first_write)),
-    )
-    return marked.groupBy("ingestBy", "ingestAt").agg(
+    """Per writing run (ingestBy, ingestAt): rows, snapshot span, and rows replaying an earlier run.
+
+    A row is a replay when its (id, timestamp) was also written by a run with an earlier
+    ingestAt.  Rows are first reduced to one count per (key, run), so a key written many
+    times costs one row per run, and every step is a partial aggregate or a join of
+    reduced sets.
+    """
+    runs = history.groupBy("ingestBy", "ingestAt").agg(
         F.count(F.lit(1)).alias("rows"),
         F.min("timestamp").alias("first_timestamp"),
         F.max("timestamp").alias("last_timestamp"),
-        F.count_if(F.col("_replayed")).alias("replayed"),
+    )
+    keyed = history.where(F.col("id").isNotNull() & F.col("timestamp").isNotNull())
+    per_key_run = keyed.groupBy("id", "timestamp", "ingestBy", "ingestAt").agg(F.count(F.lit(1)).alias("n"))
+    first_write = per_key_run.groupBy("id", "timestamp").agg(F.min("ingestAt").alias("first_write"))
+    replays = per_key_run.join(first_write, ["id", "timestamp"]).where(F.col("ingestAt") > F.col("first_write"))
+    replayed = replays.groupBy("ingestBy", "ingestAt").agg(F.sum("n").alias("replayed"))
+    return runs.join(replayed, ["ingestBy", "ingestAt"], "left").select(
+        "ingestBy", "ingestAt", "rows", "first_timestamp", "last_timestamp",
+        F.coalesce(F.col("replayed"), F.lit(0)).cast("long").alias("replayed"),
     )
 
 

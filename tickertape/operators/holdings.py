@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertape.functions.casts import utc_day
+from tickertape.functions.formatting import convert_to_usd
 from tickertape.functions.ordering import newest_first
 
 # Leading or trailing white space, Unicode-aware.
@@ -46,7 +47,7 @@ def holdings_value_usd(holdings: DataFrame, history: DataFrame) -> DataFrame:
     valued = held.join(prices, "symbol", "left")
     return valued.select(
         "holding_id", "account_id", "symbol", "quantity", "price_usd",
-        (F.col("quantity") * F.col("price_usd")).alias("value_usd"),
+        convert_to_usd(F.col("quantity"), F.col("price_usd")).alias("value_usd"),
     )
 
 
@@ -66,7 +67,7 @@ def portfolio_value_daily(holdings: DataFrame, history: DataFrame) -> DataFrame:
     held = distinct_holdings(holdings).where(F.col("quantity").isNotNull() & F.col("symbol").isNotNull())
     closes = daily_closes(history)
     valued = held.join(closes, "symbol").select(
-        "account_id", "day", (F.col("quantity") * F.col("close")).alias("value")
+        "account_id", "day", convert_to_usd(F.col("quantity"), F.col("close")).alias("value")
     )
     return valued.groupBy("account_id", "day").agg(
         F.count(F.lit(1)).alias("priced"), F.sum("value").alias("value_usd")

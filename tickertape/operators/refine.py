@@ -67,6 +67,29 @@ def ingest(messages: DataFrame, actor: str, at, value_col: str = "value",
     return stamp(explode_assets(messages, value_col, keep, position), "ingest", actor, at)
 
 
+def cast_measures(df: DataFrame, scale: int = 5) -> DataFrame:
+    """The seven measures as decimal(38, scale), rounded half up; unparsable text or overflow gives null."""
+    return df.withColumns({m: to_measure(F.col(m), scale, fill=None) for m in MEASURES})
+
+
+def cast_rank(df: DataFrame) -> DataFrame:
+    """Rank as the integer part of its text; anything else gives null."""
+    return df.withColumn("rank", to_rank(F.col("rank")))
+
+
+def fill_defaults(df: DataFrame, measure_fill: int = 0, explorer_fill: str = MISSING_EXPLORER) -> DataFrame:
+    """Null measures become `measure_fill` (type kept) and a null explorer becomes `explorer_fill`."""
+    return df.withColumns(
+        {m: F.coalesce(F.col(m), F.lit(measure_fill).cast(dict(df.dtypes)[m])) for m in MEASURES}
+        | {"explorer": F.coalesce(F.col("explorer"), F.lit(explorer_fill))}
+    )
+
+
+def to_snapshot_time(df: DataFrame) -> DataFrame:
+    """The envelope's epoch ms as a whole-second UTC timestamp (truncated toward zero)."""
+    return df.withColumn("timestamp", epoch_ms_to_timestamp(F.col("timestamp")))
+
+
 def refine_raw(raw: DataFrame, actor: str, at, keep: list[str] | None = None) -> DataFrame:
     """Typed, null-filled, audit-stamped rows from raw asset rows, in stored column order.
 
@@ -75,15 +98,14 @@ def refine_raw(raw: DataFrame, actor: str, at, keep: list[str] | None = None) ->
     ms becomes a whole-second UTC timestamp.
     """
     keep = list(keep or [])
-    typed = raw.withColumns(
-        {m: to_measure(F.col(m)) for m in MEASURES}
-        | {
-            "rank": to_rank(F.col("rank")),
-            "explorer": F.coalesce(F.col("explorer"), F.lit(MISSING_EXPLORER)),
-            "timestamp": epoch_ms_to_timestamp(F.col("timestamp")),
-        }
+    refined = (
+        raw.transform(cast_measures)
+        .transform(cast_rank)
+        .transform(fill_defaults)
+        .transform(to_snapshot_time)
+        .transform(lambda df: stamp(df, "refined", actor, at))
     )
-    return stamp(typed, "refined", actor, at).select(*keep, *REFINED_COLUMNS)
+    return refined.select(*keep, *REFINED_COLUMNS)
 
 
 def refine(messages: DataFrame, actor: str, at, value_col: str = "value",
