@@ -262,11 +262,15 @@ def upsert_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_store_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    location = new_location(spark, "documents")
-    store.write_documents(_history(spark, data_dir), "stored", path=location)
+    """Appends the refined topic batch as documents and reads the whole store back.
+
+    The stored collection is the store's existing content; appended documents land in
+    their own batch partitions next to it, so nothing already stored is rewritten.
+    """
+    appended = new_location(spark, "documents")
     fresh = maintenance.refine_documents(tables.feed_messages(spark, data_dir), ACTOR, STARTED_AT)
-    store.write_documents(fresh, 0, path=location)
-    return store.read_documents(spark, path=location)
+    store.write_documents(fresh, 0, path=appended)
+    return store.read_layered(spark, _history(spark, data_dir), appended, keep_storage_id=True)
 
 
 # -- streaming ---------------------------------------------------------------------------
