@@ -50,11 +50,13 @@ def with_snapshot_date(df: DataFrame) -> DataFrame:
 def write_by_date(df: DataFrame, path: str) -> None:
     """Writes a whole table partitioned by snapshot date, replacing what was at `path`.
 
-    Rows are clustered by date before writing so each task writes few date folders.
+    Rows are range-partitioned by (date, time) before writing: each task writes one or a
+    few date folders, and a large day is split over several tasks instead of one.
+    Sorting by time inside each file keeps row-group statistics tight for time filters.
     """
     out = with_snapshot_date(df)
     with microsecond_timestamps(df.sparkSession):
-        (out.repartition(SNAPSHOT_DATE)
+        (out.repartitionByRange(SNAPSHOT_DATE, "timestamp")
             .sortWithinPartitions(SNAPSHOT_DATE, "timestamp")
             .write.mode("overwrite").partitionBy(SNAPSHOT_DATE).parquet(path))
 
