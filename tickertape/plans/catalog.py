@@ -52,124 +52,154 @@ def leading_symbols(history: DataFrame, k: int = CHART_SYMBOLS) -> list[str]:
 # -- stored history --------------------------------------------------------------------
 
 def analysis_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history as the dashboard analyses it: no storage id, measures as doubles, change as a fraction."""
     return hist.analysis_frame(_history(spark, data_dir))
 
 
 def default_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's default range: the newest stored date as start and end."""
     return hist.default_date_range(_history(spark, data_dir))
 
 
 def today_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All rows dated the current UTC date, the dashboard's latest-data filter."""
     return hist.today_rows(_history(spark, data_dir))
 
 
 def latest_snapshot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row at the newest snapshot instant of the whole table."""
     return hist.latest_snapshot_rows(_history(spark, data_dir))
 
 
 def top_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top 100 rows by rank of the newest snapshot, one per asset, numbered."""
     return hist.top_ranked(_history(spark, data_dir), 100)
 
 
 def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The formatted leaderboard of the newest snapshot, with display labels and colour class."""
     return dashboard.leaderboard(_history(spark, data_dir), 100)
 
 
 def leaderboard_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top 100 of every stored instant, to replay and compare past leaderboards."""
     return hist.leaderboard_history(_history(spark, data_dir), 100)
 
 
 def latest_per_asset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest stored row of every asset: the current state of each asset."""
     return hist.latest_per_asset(_history(spark, data_dir))
 
 
 def rank_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each asset's rank changed between its two newest instants."""
     return hist.rank_movers(_history(spark, data_dir))
 
 
 def snapshot_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per instant: rows, distinct assets, total market cap and missing ranks."""
     return hist.snapshot_stats(_history(spark, data_dir))
 
 
 def change_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per instant, how many assets fell, rose or stayed flat over 24 hours."""
     return hist.change_class_counts(_history(spark, data_dir))
 
 
 def fill_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, rows carrying default fills or missing identity."""
     return hist.fill_quality_report(_history(spark, data_dir))
 
 
 def duplicate_history_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(id, timestamp) keys written more than once, and whether the copies disagree."""
     return hist.duplicate_history_keys(_history(spark, data_dir))
 
 
 def dedup_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history with replayed writes removed, keeping the latest write per key."""
     return hist.dedup_history(_history(spark, data_dir))
 
 
 def history_rows_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lineage per writing run: rows, snapshot span and replays of earlier runs."""
     return hist.history_rows_by_run(_history(spark, data_dir))
 
 
 def symbol_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Symbols shared by several assets or differing from another only by case."""
     return hist.symbol_collisions(_history(spark, data_dir))
 
 
 def snapshot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holes longer than 15 minutes in each asset's quote history."""
     return hist.snapshot_gaps(_history(spark, data_dir), 900)
 
 
 def moving_average_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing 24-hour mean price of each asset at each of its instants."""
     return hist.moving_average_price(_history(spark, data_dir), 24)
 
 
 def market_dominance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each asset's share of total market cap at its newest row, ranked."""
     return hist.market_dominance(_history(spark, data_dir))
 
 
 def approx_distinct_assets_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, rows and an approximate count of distinct assets."""
     return hist.approx_distinct_assets_daily(_history(spark, data_dir))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol, approximate median, 90th and 99th percentile price."""
     return hist.approx_price_quantiles(_history(spark, data_dir))
 
 
 def symbols_by_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The symbol picker: every symbol by the best rank it ever held."""
     return summary.symbols_by_rank(_history(spark, data_dir))
 
 
 def all_symbols_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identity and newest figures of every symbol over the whole history."""
     return summary.all_symbols_summary(_history(spark, data_dir))
 
 
 def daily_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol and day: open, close, low, high, mean price and rows."""
     return summary.daily_price_summary(_history(spark, data_dir))
 
 
 def price_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean price per snapshot instant and symbol over all history."""
     return series.price_series(_history(spark, data_dir))
 
 
 def market_cap_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean market cap per snapshot instant and symbol over all history."""
     return series.market_cap_series(_history(spark, data_dir))
 
 
 def price_series_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The charted price series of the leading symbols: one column per symbol."""
     history = _history(spark, data_dir)
     return series.price_series_wide(history, leading_symbols(history))
 
 
 def forward_filled_price_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prices of the leading symbols on a shared time axis, last value carried forward."""
     history = _history(spark, data_dir)
     return series.forward_filled_price_series(history, leading_symbols(history))
 
 
 def dashboard_default_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's opening summary: best-ranked symbol over the newest date."""
     return dashboard.default_view(_history(spark, data_dir)).summary
 
 
 def compact_history_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrites the history partitioned by snapshot date and reads it back."""
     target = new_location(spark, "history-by-date")
     maintenance.compact_history_by_date(_history(spark, data_dir), target)
     return store.read_by_date(spark, target)
@@ -178,56 +208,69 @@ def compact_history_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- requests and holdings ---------------------------------------------------------------
 
 def asset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers every dashboard request: identity, newest figures, USD value, display texts."""
     return summary.asset_summary(_history(spark, data_dir), tables.summary_requests(spark, data_dir))
 
 
 def summary_requests_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests the summary cannot answer, each with its reason."""
     return summary.summary_requests_validation(_history(spark, data_dir), tables.summary_requests(spark, data_dir))
 
 
 def holdings_value_usd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every holding valued at the newest stored price of its symbol."""
     return hold.holdings_value_usd(tables.holdings(spark, data_dir), _history(spark, data_dir))
 
 
 def portfolio_value_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's holdings value at the newest stored prices."""
     return hold.portfolio_value_latest(tables.holdings(spark, data_dir), _history(spark, data_dir))
 
 
 def portfolio_value_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's holdings value at every day's closing prices."""
     return hold.portfolio_value_daily(tables.holdings(spark, data_dir), _history(spark, data_dir))
 
 
 def holdings_unmatched_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holding symbols with no exact stored symbol, with loose matches."""
     return hold.holdings_unmatched_symbols(tables.holdings(spark, data_dir), _history(spark, data_dir))
 
 
 # -- topic and landed files --------------------------------------------------------------
 
 def refine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refines the topic's messages into typed, filled, audit-stamped rows."""
     return ref.refine(tables.feed_messages(spark, data_dir), ACTOR, STARTED_AT)
 
 
 def ingest_raw_assets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flattens the topic's messages into raw asset rows with wire strings."""
     return ref.ingest(tables.feed_messages(spark, data_dir), ACTOR, STARTED_AT)
 
 
 def message_parse_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classifies every topic message by what refinement can make of it."""
     return topic_audit.message_parse_outcomes(tables.feed_messages(spark, data_dir))
 
 
 def duplicate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Message values sent more than once, such as producer retries."""
     return topic_audit.duplicate_messages(tables.feed_messages(spark, data_dir))
 
 
 def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages delivered more than an hour after their snapshot was taken."""
     return topic_audit.late_messages(tables.feed_messages(spark, data_dir), 3600)
 
 
 def partition_offset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic partition: offsets present, holes, null values, time span."""
     return topic_audit.partition_offset_summary(tables.feed_messages(spark, data_dir))
 
 
 def publish_landed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes valid landed lines as keyless messages and quarantines the rest."""
     out = new_location(spark, "publish")
     return maintenance.publish_landed_responses(
         tables.response_lines(spark, data_dir), path=f"{out}/topic", quarantine_path=f"{out}/quarantine"
@@ -235,10 +278,12 @@ def publish_landed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def invalid_response_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantine: non-empty landed lines that are not valid JSON."""
     return responses.invalid_lines(tables.response_lines(spark, data_dir))
 
 
 def backfill_history_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refines landed response files straight into the date-partitioned history."""
     target = new_location(spark, "backfill")
     lines = tables.response_lines(spark, data_dir)
     maintenance.backfill_history_from_files(lines, target, ACTOR, STARTED_AT)
@@ -246,6 +291,7 @@ def backfill_history_from_files(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def append_history_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Appends the refined topic batch to the history; a retry replaces it."""
     log = new_location(spark, "history-log")
     batch = tables.feed_messages(spark, data_dir)
     for _attempt in range(2):  # the second attempt is a retry of the same batch and must replace it
@@ -254,6 +300,7 @@ def append_history_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merges refined topic rows into the history, one row per asset and instant."""
     target = new_location(spark, "history-merged")
     merged = maintenance.upsert_history(_history(spark, data_dir), tables.feed_messages(spark, data_dir),
                                         ACTOR, STARTED_AT)
@@ -280,6 +327,7 @@ def _topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_refine_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams the topic into the history table with a checkpoint."""
     where = new_location(spark, "stream-history")
     streams.run(streams.refine_to_history(_topic_stream(spark, data_dir), f"{where}/table", f"{where}/checkpoint",
                                           ACTOR, STARTED_AT))
@@ -287,6 +335,7 @@ def stream_refine_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_refine_distinct_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams the topic into the history, skipping repeated message values."""
     where = new_location(spark, "stream-distinct")
     streams.run(streams.refine_distinct_messages(_topic_stream(spark, data_dir), f"{where}/table",
                                                  f"{where}/checkpoint", ACTOR, STARTED_AT))
@@ -294,12 +343,14 @@ def stream_refine_distinct_messages(spark: SparkSession, data_dir: str) -> DataF
 
 
 def stream_quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams messages that yield no rows into a quarantine with the reason."""
     where = new_location(spark, "stream-quarantine")
     streams.run(streams.quarantine_messages(_topic_stream(spark, data_dir), f"{where}/table", f"{where}/checkpoint"))
     return streams.read_quarantine(spark, f"{where}/table")
 
 
 def stream_latest_per_asset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keeps the newest row of every asset current as messages stream in."""
     where = new_location(spark, "stream-latest")
     streams.run(streams.latest_per_asset(_topic_stream(spark, data_dir), f"{where}/table", f"{where}/checkpoint",
                                          ACTOR, STARTED_AT))
@@ -307,6 +358,7 @@ def stream_latest_per_asset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_price_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keeps price cells current as messages stream in, late ones included."""
     where = new_location(spark, "stream-prices")
     streams.run(streams.price_series(_topic_stream(spark, data_dir), f"{where}/table", f"{where}/checkpoint",
                                      ACTOR, STARTED_AT))
@@ -314,6 +366,7 @@ def stream_price_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_snapshot_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keeps per-instant row, asset and message counts current while streaming."""
     where = new_location(spark, "stream-counts")
     for query in streams.snapshot_counts(_topic_stream(spark, data_dir), f"{where}/table", f"{where}/checkpoint",
                                          ACTOR, STARTED_AT):
