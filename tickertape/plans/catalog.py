@@ -18,7 +18,7 @@ from tickertape.functions.ordering import rank_nulls_last, text_nulls_last
 from tickertape.operators import history as hist
 from tickertape.operators import holdings as hold
 from tickertape.operators import refine as ref
-from tickertape.operators import series, summary, topic_audit
+from tickertape.operators import consistency, series, summary, topic_audit
 from tickertape.plans import dashboard, maintenance
 from tickertape.schema import REFINED_SCHEMA
 from tickertape.session import new_location
@@ -205,6 +205,16 @@ def compact_history_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read_by_date(spark, target)
 
 
+def market_cap_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows whose stored market cap is more than 1% away from price × supply."""
+    return consistency.market_cap_consistency(_history(spark, data_dir), 0.01)
+
+
+def reported_change_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshots whose reported 24-hour change is over one point away from the stored prices' change."""
+    return consistency.reported_change_check(_history(spark, data_dir), 1.0)
+
+
 # -- requests and holdings ---------------------------------------------------------------
 
 def asset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
