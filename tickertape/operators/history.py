@@ -250,30 +250,56 @@ def symbol_collisions(history: DataFrame) -> DataFrame:
 
 
 def snapshot_gaps(history: DataFrame, max_gap: int = 900) -> DataFrame:
-    """Consecutive distinct instants of one asset further apart than `max_gap` seconds."""
-    instants = history.where(F.col("id").isNotNull() & F.col("timestamp").isNotNull()).select("id", "timestamp").distinct()
-    nxt = F.lead("timestamp").over(Window.partitionBy("id").orderBy("timestamp"))
-    gaps = instants.select(F.col("id"), F.col("timestamp").alias("gap_start"), nxt.alias("gap_end"))
+    """Consecutive distinct instants of one asset further apart than `max_gap` seconds.
+
+    Instants are windowed per (asset, UTC day), not per asset, so an asset with a huge
+    history spreads over many tasks.  Pairs that straddle days come from each day's last
+    instant and the next quoted day's first, found over one row per (asset, day).
+    """
+    instants = history.where(F.col("id").isNotNull() & F.col("timestamp").isNotNull()).select(
+        "id", "timestamp", utc_day(F.col("timestamp")).alias("_day")
+    ).distinct()
+    inside = instants.select(
+        "id", F.col("timestamp").alias("gap_start"),
+        F.lead("timestamp").over(Window.partitionBy("id", "_day").orderBy("timestamp")).alias("gap_end"),
+    )
+    edges = instants.groupBy("id", "_day").agg(F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last"))
+    across = edges.select(
+        "id", F.col("_last").alias("gap_start"),
+        F.lead("_first").over(Window.partitionBy("id").orderBy("_day")).alias("gap_end"),
+    )
+    gaps = inside.unionByName(across).where(F.col("gap_end").isNotNull())
     seconds = F.unix_seconds(F.col("gap_end")) - F.unix_seconds(F.col("gap_start"))
-    return gaps.where(F.col("gap_end").isNotNull()).select(
-        "id", "gap_start", "gap_end", seconds.alias("gap_seconds")
-    ).where(F.col("gap_seconds") > max_gap)
+    return gaps.select("id", "gap_start", "gap_end", seconds.alias("gap_seconds")).where(
+        F.col("gap_seconds") > max_gap
+    )
 
 
 def moving_average_price(history: DataFrame, hours: int = 24) -> DataFrame:
-    """Trailing mean price of each asset over (t - hours, t], at each of its unique instants."""
+    """Trailing mean price of each asset over (t - hours, t], at each of its unique instants.
+
+    Time is cut into buckets one window long; every row is also copied into the next
+    bucket, so each bucket holds all rows any of its own frames can reach.  Windows run
+    per (asset, bucket): an asset with a huge history spreads over many tasks, at the
+    cost of reading each row twice.
+    """
     unique = one_per_key(
         history.where(F.col("id").isNotNull() & F.col("timestamp").isNotNull()),
         ["id", "timestamp"], ["id", "timestamp", "priceUsd", "_id"],
     )
     span = hours * 3_600_000_000
-    window = Window.partitionBy("id").orderBy(F.unix_micros("timestamp")).rangeBetween(-(span - 1), 0)
-    return unique.select(
-        "id", "timestamp",
+    t = F.unix_micros("timestamp")
+    bucket = F.floor(t / F.lit(span)).cast("long")
+    rows = unique.select("id", "timestamp", "priceUsd", t.alias("_t"), bucket.alias("_bucket"), F.lit(True).alias("_own"))
+    copies = rows.withColumns({"_bucket": F.col("_bucket") + 1, "_own": F.lit(False)})
+    window = Window.partitionBy("id", "_bucket").orderBy("_t").rangeBetween(-(span - 1), 0)
+    framed = rows.unionByName(copies).select(
+        "id", "timestamp", "_own",
         F.col("priceUsd").cast("double").alias("price_usd"),
         (F.sum("priceUsd").over(window).cast("double") / F.count(F.lit(1)).over(window)).alias("avg_24h"),
         F.count(F.lit(1)).over(window).alias("window_rows"),
     )
+    return framed.where("_own").select("id", "timestamp", "price_usd", "avg_24h", "window_rows")
 
 
 def market_dominance(history: DataFrame) -> DataFrame:
