@@ -100,9 +100,10 @@ def test_stream_views_equal_batch_brute_force(spark, small_dir):
     def stream():
         return topic.stream_topic(spark, small_dir, file_name="feed_messages.parquet")
 
-    for q in streams.snapshot_counts(stream(), f"{where}/counts", f"{where}/cc", ACTOR, AT):
-        streams.run(q)
-    streams.run(streams.price_series(stream(), f"{where}/prices", f"{where}/pc", ACTOR, AT))
+    for _run in range(2):  # the second run restarts on the same checkpoints and must change nothing
+        for q in streams.snapshot_counts(stream(), f"{where}/counts", f"{where}/cc", ACTOR, AT):
+            streams.run(q)
+        streams.run(streams.price_series(stream(), f"{where}/prices", f"{where}/pc", ACTOR, AT))
     refined = refine(tables.feed_messages(spark, small_dir), ACTOR, AT, keep=["partition", "offset"])
     expected_counts = refined.where(F.col("timestamp").isNotNull()).groupBy("timestamp").agg(
         F.count(F.lit(1)), F.countDistinct("id"), F.countDistinct("partition", "offset"))
