@@ -20,9 +20,10 @@ def _history(spark, stamps):
 
 
 def _stamps():
+    """Random instants over 15 days plus instants just around day and week boundaries."""
     rng = random.Random(7)
-    edges = [DAY * d + o for d in range(1, 6) for o in (-1, 0, 1, -900, 901)]
-    return sorted(set(edges + [rng.randrange(0, DAY * 6) for _ in range(400)]))
+    edges = [DAY * d + o for d in range(1, 15) for o in (-DAY + 1, -1, 0, 1, -900, 901)]
+    return sorted(set(e for e in edges if e >= 0) | {rng.randrange(0, DAY * 15) for _ in range(600)})
 
 
 def test_gaps_match_a_sequential_scan(spark):

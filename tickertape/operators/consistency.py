@@ -39,15 +39,17 @@ def price_as_of(history: DataFrame, lag_hours: int = 24, max_staleness_hours: in
     An as-of join written as windows: the asset's rows are also emitted shifted forward
     by `lag_hours` as reference rows, merged in time order with the originals, and the
     last reference seen is carried forward.  A reference more than `max_staleness_hours`
-    before the target instant is not used.  Time is cut into buckets of the staleness
-    limit and every reference is copied into the next bucket, so windows run per
-    (asset, bucket) and an asset with a huge history spreads over many tasks.
+    before the target instant is not used.  Time is cut into day buckets (at least the
+    staleness limit) and references within the limit of a bucket's end are also copied
+    into the next bucket, so windows run per (asset, bucket) and an asset with a huge
+    history spreads over many tasks.
     """
     unique = one_per_key(history.where(F.col("id").isNotNull() & F.col("timestamp").isNotNull()),
                          ["id", "timestamp"], ["_id", "id", "timestamp", "priceUsd", "changePercent24Hr"])
     t = F.unix_micros("timestamp")
     lag = lag_hours * _HOUR_MICROS
-    width = max(max_staleness_hours, 1) * _HOUR_MICROS
+    stale = max_staleness_hours * _HOUR_MICROS
+    width = max(max_staleness_hours, 24) * _HOUR_MICROS
     targets = unique.select("id", t.alias("_t"), F.lit(1).alias("_kind"), "timestamp", "priceUsd",
                             "changePercent24Hr", F.lit(None).cast("long").alias("_ref_t"),
                             F.lit(None).cast("decimal(38,5)").alias("_ref_price"))
@@ -59,7 +61,8 @@ def price_as_of(history: DataFrame, lag_hours: int = 24, max_staleness_hours: in
     bucket = F.floor(F.col("_t") / F.lit(width)).cast("long")
     targets = targets.withColumn("_bucket", bucket)
     references = references.withColumn("_bucket", bucket)
-    references = references.unionByName(references.withColumn("_bucket", F.col("_bucket") + 1))
+    near_end = F.col("_t") >= (F.col("_bucket") + 1) * F.lit(width) - F.lit(stale)
+    references = references.unionByName(references.where(near_end).withColumn("_bucket", F.col("_bucket") + 1))
     # References sort before targets at the same instant, so a reference exactly
     # lag_hours earlier is used.
     upto = Window.partitionBy("id", "_bucket").orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, 0)

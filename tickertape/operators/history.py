@@ -278,20 +278,22 @@ def snapshot_gaps(history: DataFrame, max_gap: int = 900) -> DataFrame:
 def moving_average_price(history: DataFrame, hours: int = 24) -> DataFrame:
     """Trailing mean price of each asset over (t - hours, t], at each of its unique instants.
 
-    Time is cut into buckets one window long; every row is also copied into the next
-    bucket, so each bucket holds all rows any of its own frames can reach.  Windows run
-    per (asset, bucket): an asset with a huge history spreads over many tasks, at the
-    cost of reading each row twice.
+    Time is cut into buckets seven windows long; rows in the last window of a bucket are
+    also copied into the next bucket, so each bucket holds all rows any of its own
+    frames can reach.  Windows run per (asset, bucket): an asset with a huge history
+    spreads over many tasks, at the cost of about one row in seven read twice.
     """
     unique = one_per_key(
         history.where(F.col("id").isNotNull() & F.col("timestamp").isNotNull()),
         ["id", "timestamp"], ["id", "timestamp", "priceUsd", "_id"],
     )
     span = hours * 3_600_000_000
+    width = 7 * span
     t = F.unix_micros("timestamp")
-    bucket = F.floor(t / F.lit(span)).cast("long")
+    bucket = F.floor(t / F.lit(width)).cast("long")
     rows = unique.select("id", "timestamp", "priceUsd", t.alias("_t"), bucket.alias("_bucket"), F.lit(True).alias("_own"))
-    copies = rows.withColumns({"_bucket": F.col("_bucket") + 1, "_own": F.lit(False)})
+    tail = F.col("_t") >= (F.col("_bucket") + 1) * F.lit(width) - F.lit(span)
+    copies = rows.where(tail).withColumns({"_bucket": F.col("_bucket") + 1, "_own": F.lit(False)})
     window = Window.partitionBy("id", "_bucket").orderBy("_t").rangeBetween(-(span - 1), 0)
     framed = rows.unionByName(copies).select(
         "id", "timestamp", "_own",
