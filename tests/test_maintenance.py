@@ -132,3 +132,14 @@ def test_late_messages_against_python(spark, data_root, scale):
     assert got == expected
     if scale == "sf0.1":
         assert expected
+
+
+def test_grouped_numbering_splits_a_hot_group_exactly(spark):
+    df = spark.range(0, 20000, numPartitions=9).select(
+        F.when(F.col("id") % 10 < 7, F.lit("hot")).otherwise((F.col("id") % 13).cast("string")).alias("g"),
+        (F.col("id") * 7919 % 20011).alias("k"), F.col("id"),
+    )
+    order = [F.col("k").desc(), F.col("id")]
+    ours = number_rows(df, order, groups=["g"]).select("id", "position")
+    brute = df.select("id", F.row_number().over(Window.partitionBy("g").orderBy(*order)).alias("position"))
+    assert not compare_rows(_rows(ours), _rows(brute))

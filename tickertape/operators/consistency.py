@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertape.operators.history import one_per_key
+from tickertape.operators.numbering import number_rows
 
 _HOUR_MICROS = 3_600_000_000
 
@@ -95,3 +96,20 @@ def reported_change_check(history: DataFrame, tolerance_points: float = 1.0) ->
         reported.alias("reported_change"), implied.alias("implied_change"),
         (reported - implied).alias("difference"),
     ).where(F.abs(F.col("difference")) > tolerance_points)
+
+
+def rank_consistency_check(history: DataFrame) -> DataFrame:
+    """Snapshot rows whose stored rank differs from their place by stored market cap.
+
+    Within each instant, unique (id, timestamp) rows are numbered by market cap
+    (descending, then id) with distributed numbering, so a huge snapshot is ranked by
+    many tasks.  Rows with a null rank are reported too.
+    """
+    unique = one_per_key(
+        history.where(F.col("id").isNotNull() & F.col("timestamp").isNotNull()),
+        ["id", "timestamp"], ["_id", "id", "timestamp", "rank", "symbol", "marketCapUsd"],
+    )
+    placed = number_rows(unique, [F.col("marketCapUsd").desc(), F.col("id").asc()], "cap_rank", groups=["timestamp"])
+    return placed.where(F.col("rank").isNull() | (F.col("rank") != F.col("cap_rank"))).select(
+        "timestamp", "id", "symbol", "rank", "cap_rank", F.col("marketCapUsd").cast("double").alias("market_cap_usd")
+    )

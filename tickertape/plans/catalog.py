@@ -215,6 +215,11 @@ def reported_change_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return consistency.reported_change_check(_history(spark, data_dir), 1.0)
 
 
+def rank_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot rows whose stored rank differs from their place by stored market cap."""
+    return consistency.rank_consistency_check(_history(spark, data_dir))
+
+
 # -- requests and holdings ---------------------------------------------------------------
 
 def asset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
