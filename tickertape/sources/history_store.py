@@ -50,13 +50,14 @@ def with_snapshot_date(df: DataFrame) -> DataFrame:
 def write_by_date(df: DataFrame, path: str) -> None:
     """Writes a whole table partitioned by snapshot date, replacing what was at `path`.
 
-    Rows are range-partitioned by (date, time) before writing: each task writes one or a
-    few date folders, and a large day is split over several tasks instead of one.
-    Sorting by time inside each file keeps row-group statistics tight for time filters.
+    Rows are rebalanced by date before writing: each task writes one or a few date
+    folders, and adaptive execution splits a large day over several tasks and merges
+    small ones, without a sampling pass over the input.  Sorting by time inside each
+    file keeps row-group statistics tight for time filters.
     """
     out = with_snapshot_date(df)
     with microsecond_timestamps(df.sparkSession):
-        (out.repartitionByRange(SNAPSHOT_DATE, "timestamp")
+        (out.hint("rebalance", SNAPSHOT_DATE)
             .sortWithinPartitions(SNAPSHOT_DATE, "timestamp")
             .write.mode("overwrite").partitionBy(SNAPSHOT_DATE).parquet(path))
 
