@@ -28,7 +28,10 @@ def publish_landed(lines: DataFrame, checkpoint: str, quarantine_path: str, *, k
 
     `lines` is a stream of (file_name, value), e.g. `sources.responses.stream_landed`.
     Valid lines go to Kafka (`kafka` options and `topic_name`) or, without Kafka, to a
-    Parquet archive of topic rows at `archive_path`, written per micro-batch.
+    Parquet archive of topic rows at `archive_path`, written per micro-batch.  The
+    archive and the quarantine are replaced when a micro-batch is retried; Kafka
+    delivery is at least once, so a retried batch can publish its lines again, which
+    `jobs.refine_distinct_messages` absorbs on the consuming side.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
