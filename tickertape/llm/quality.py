@@ -111,6 +111,7 @@ def judge(measured: DataFrame, rates: DataFrame, host: str = "source", strict_fr
     Hosts whose shrunk failure rate is `strict_from` or more get the strict limits.
     """
     verdicts = rates.select(F.col(host).alias("_host"), "host_rate")
+    measured = measured.drop("host_rate", "base_failed", "kept")
     joined = measured.join(verdicts, F.col(host).eqNullSafe(F.col("_host")), "left").drop("_host")
     bad_host = F.coalesce(F.col("host_rate") >= strict_from, F.lit(False))
     broken = F.when(bad_host, breaks_limits(strict=True)).otherwise(breaks_limits())

@@ -12,12 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _MARKS = r"^(?:\s*>)+"
-_INTRODUCTION = r"^On .{1,200} wrote:\s*$"
+_SILENT = r"^\s*$|^\s*On .{1,200} wrote:\s*$"
 
 
 def _lines(text: Column) -> Column:
     """(level, content) of every line that says something."""
-    spoken = F.filter(F.split(text, r"\r?\n"), lambda line: ~F.regexp_replace(line, _MARKS, "").rlike(rf"^\s*$|{_INTRODUCTION}|^\s*On .{{1,200}} wrote:\s*$"))
+    spoken = F.filter(F.split(text, r"\r?\n"), lambda line: ~F.regexp_replace(line, _MARKS, "").rlike(_SILENT))
     return F.transform(spoken, lambda line: F.struct(
         F.length(F.regexp_replace(F.regexp_extract(line, _MARKS, 0), r"\s", "")).alias("level"),
         F.trim(F.regexp_replace(F.regexp_replace(line, _MARKS, ""), r"\s+", " ")).alias("content")))
