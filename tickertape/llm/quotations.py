@@ -68,7 +68,7 @@ def conversations(messages: DataFrame, message_id: str = "message_id", text: str
     message_id, its messages follow what they reply to.  A message that quotes nothing known
     begins its own conversation; one without a text has an empty own_text.
     """
-    linked = link(parse(messages, message_id, text)).checkpoint()
+    linked = link(parse(messages, message_id, text).checkpoint()).checkpoint()
     # Each round doubles how far up every message has looked.  A repeated message_id takes its smallest link.
     steps = linked.where(F.col("message_id").isNotNull()).groupBy("message_id").agg(F.min("reply_to").alias("up"))
     steps = steps.select("message_id", F.coalesce("up", "message_id").alias("up"), F.col("up").isNotNull().cast("int").alias("depth")).checkpoint()
