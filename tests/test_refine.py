@@ -108,5 +108,6 @@ def test_refine_plan_is_narrow_with_one_parse(spark, small_dir):
     plan = refine(tables.feed_messages(spark, small_dir), ACTOR, AT)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert plan.count("from_json") == 1
+    # The whole document is parsed once; the other two parses are those of odd elements, behind a condition.
+    assert plan.count("from_json(StructField(document") == 1 and plan.count("from_json") == 3
     assert list(refine(tables.feed_messages(spark, small_dir), ACTOR, AT).columns) == REFINED_COLUMNS

@@ -15,6 +15,7 @@ from tickertape.functions.formatting import classify_change
 from tickertape.functions.ordering import latest_write_first, rank_nulls_last, text_nulls_last
 from tickertape.operators.numbering import number_rows
 from tickertape.schema import HISTORY_COLUMNS, MEASURES, REFINED_COLUMNS
+from tickertape.sources.history_store import SNAPSHOT_DATE
 
 _DOUBLE_MEASURES = ["supply", "maxSupply", "marketCapUsd", "volumeUsd24Hr", "priceUsd", "vwap24Hr"]
 
@@ -53,6 +54,17 @@ def latest_snapshot_rows(history: DataFrame) -> DataFrame:
     return drop_storage_id(history.where(F.col("timestamp") == latest))
 
 
+def in_days(history: DataFrame, start=None, end=None) -> DataFrame:
+    """Rows on a UTC date in [start, end]; a table partitioned by `snapshotDate` reads those folders only."""
+    rows = history.where(between_days(start, end))
+    if SNAPSHOT_DATE in history.columns:
+        if start is not None:
+            rows = rows.where(F.col(SNAPSHOT_DATE) >= date_literal(start))
+        if end is not None:
+            rows = rows.where(F.col(SNAPSHOT_DATE) <= date_literal(end))
+    return rows
+
+
 def between_days(start=None, end=None, ts: str = "timestamp"):
     """Predicate: timestamp on a UTC date in [start, end], as timestamp bounds the scan can push down."""
     cond = F.col(ts).isNotNull()
@@ -66,7 +78,7 @@ def between_days(start=None, end=None, ts: str = "timestamp"):
 def today_rows(history: DataFrame, today=None) -> DataFrame:
     """All rows dated `today` in UTC (default: the current UTC date), repeats kept."""
     day = date_literal(today) if today is not None else utc_day(F.current_timestamp())
-    return drop_storage_id(history.where(between_days(day, day)))
+    return drop_storage_id(in_days(history, day, day))
 
 
 def one_per_key(history: DataFrame, keys: list[str], columns: list[str] | None = None) -> DataFrame:
@@ -82,16 +94,18 @@ def dedup_history(history: DataFrame) -> DataFrame:
 
     Rows whose id or timestamp is null are kept unchanged; running it twice changes nothing.
     """
+    # A row without id or timestamp is a key of its own, so one scan and one aggregate do for all.
     keyed = F.col("id").isNotNull() & F.col("timestamp").isNotNull()
-    return one_per_key(history.where(keyed), ["id", "timestamp"]).unionByName(history.where(~keyed))
+    alone = F.when(~keyed, F.col("_id"))
+    return one_per_key(history.withColumn("_alone", alone), ["id", "timestamp", "_alone"], [*HISTORY_COLUMNS, "_alone"]).drop("_alone")
 
 
-def latest_per_asset(history: DataFrame, keep_storage_id: bool = False) -> DataFrame:
-    """The newest row of every asset id: greatest timestamp, then the latest write."""
-    columns = HISTORY_COLUMNS if keep_storage_id else REFINED_COLUMNS
+def latest_per_asset(history: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The newest row of every asset id (greatest timestamp, then the latest write), as `columns`."""
+    columns = columns or REFINED_COLUMNS
     rows = history.where(F.col("id").isNotNull() & F.col("timestamp").isNotNull())
     picked = rows.groupBy("id").agg(
-        F.min_by(F.struct(*[c for c in HISTORY_COLUMNS if c != "id"]), latest_write_first()).alias("_row")
+        F.min_by(F.struct(*[c for c in columns if c != "id"]), latest_write_first()).alias("_row")
     )
     return picked.select("id", "_row.*").select(*columns)
 
@@ -108,20 +122,22 @@ def top_ranked(history: DataFrame, n: int = 100) -> DataFrame:
     return board.select("position", *REFINED_COLUMNS)
 
 
-def leaderboard_rows(history: DataFrame, n: int = 100) -> DataFrame:
+def leaderboard_rows(history: DataFrame, n: int = 100, columns: list[str] | None = None) -> DataFrame:
     """Per snapshot instant, its first `n` rows by rank (nulls last), then id (nulls last).
 
     Copies of one (id, timestamp) count once (the latest write).  The per-instant
     `row_number() <= n` lets Spark keep only a top-n per task before the shuffle.
+    `columns` names what to return, by default everything stored.
     """
-    unique = one_per_key(history.where(F.col("timestamp").isNotNull()), ["id", "timestamp"])
+    unique = one_per_key(history.where(F.col("timestamp").isNotNull()), ["id", "timestamp"], columns)
     order = Window.partitionBy("timestamp").orderBy(rank_nulls_last(), text_nulls_last("id"))
     return unique.withColumn("position", F.row_number().over(order).cast("int")).where(F.col("position") <= n)
 
 
 def leaderboard_history(history: DataFrame, n: int = 100) -> DataFrame:
     """Past leaderboards: the top `n` of every stored instant, with price and cap as doubles."""
-    return leaderboard_rows(history, n).select(
+    columns = ["id", "timestamp", "rank", "symbol", "name", "priceUsd", "marketCapUsd"]
+    return leaderboard_rows(history, n, columns).select(
         "timestamp", "position", "id", "rank", "symbol", "name",
         F.col("priceUsd").cast("double").alias("price_usd"),
         F.col("marketCapUsd").cast("double").alias("market_cap_usd"),
@@ -306,9 +322,9 @@ def moving_average_price(history: DataFrame, hours: int = 24) -> DataFrame:
 
 def market_dominance(history: DataFrame) -> DataFrame:
     """Each asset's share of total market cap over every asset's newest row, ranked."""
-    latest = latest_per_asset(history).select(
+    latest = latest_per_asset(history, ["id", "symbol", "marketCapUsd"]).select(
         "id", "symbol", F.col("marketCapUsd").cast("double").alias("market_cap_usd")
-    )
+    ).checkpoint()  # both the total and the shares read it
     total = latest.agg(F.sum("market_cap_usd")).scalar()
     shared = latest.withColumn(
         "share", F.when(total != 0, F.col("market_cap_usd") / total)

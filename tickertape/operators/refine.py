@@ -14,24 +14,40 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickertape.functions.casts import epoch_ms_to_timestamp, timestamp_literal, to_measure, to_rank
 from tickertape.schema import ASSET_FIELDS, ENVELOPE_SCHEMA, MEASURES, MISSING_EXPLORER, REFINED_COLUMNS
 
+_WRAPPED_SCHEMA = T.StructType([T.StructField("document", ENVELOPE_SCHEMA), T.StructField("end", T.IntegerType())])
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def decode_value(value: Column) -> Column:
     """Message payload as text; binary values are read as UTF-8."""
     return value.cast("string")
 
 
-def parse_envelope(text: Column) -> Column:
-    """Permissive parse against the fixed envelope schema.
+def with_envelope(messages: DataFrame, text: Column, name: str = "_envelope") -> DataFrame:
+    """`messages` with the envelope of a text that is exactly one JSON object; null for any other text.
 
     Unknown keys are ignored and keys are case-sensitive; a field whose JSON type does not
-    fit (an object for `data`, a quoted `timestamp`) becomes null while the rest is kept;
-    text that is not a JSON object gives a null envelope.
+    fit (an object for `data`, a quoted `timestamp`) becomes null while the rest is kept.
+    An element of `data` that is not an object becomes null and leaves its neighbours alone.
     """
-    return F.from_json(text, ENVELOPE_SCHEMA)
+    # Spark's parser stops after the first document.  As a member with another one behind it, the
+    # text must end where its document ends; as the only element of an array, it cannot hold a
+    # comma that adds members of its own.
+    wrapped = F.from_json(F.concat(F.lit('{"document":'), text, F.lit(',"end":1}')), _WRAPPED_SCHEMA, _STRICT)
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    # One element that is not an object makes the typed array null; only then is each parsed by itself.
+    elements = F.from_json(text, "data array<string>")["data"]
+    each = F.transform(elements, lambda element: F.from_json(element, ENVELOPE_SCHEMA["data"].dataType.elementType))
+    document = F.col("_parsed.document")
+    return messages.withColumn("_parsed", wrapped).withColumn(name, F.when(
+        (F.col("_parsed.end") == 1) & document.isNotNull() & alone,
+        F.struct(F.coalesce(document["data"], each).alias("data"), document["timestamp"].alias("timestamp")),
+    )).drop("_parsed")
 
 
 def explode_assets(messages: DataFrame, value_col: str = "value", keep: list[str] | None = None,
@@ -44,7 +60,7 @@ def explode_assets(messages: DataFrame, value_col: str = "value", keep: list[str
     element's index in the array.
     """
     keep = list(keep or [])
-    parsed = messages.select(*keep, parse_envelope(decode_value(F.col(value_col))).alias("_envelope"))
+    parsed = with_envelope(messages, decode_value(F.col(value_col))).select(*keep, "_envelope")
     exploded = parsed.select(
         *keep,
         F.posexplode(F.col("_envelope.data")).alias("_position", "_asset"),

@@ -10,15 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickertape.operators.history import between_days
+from tickertape.operators.history import in_days
 
 
 def select_rows(history: DataFrame, symbols=None, start=None, end=None) -> DataFrame:
     """Rows with a timestamp, an exact symbol from `symbols` (default: any) and a UTC date in range."""
-    cond = between_days(start, end) & F.col("symbol").isNotNull()
-    if symbols is not None:
-        cond = cond & F.col("symbol").isin(list(symbols))
-    return history.where(cond)
+    rows = in_days(history, start, end).where(F.col("symbol").isNotNull())
+    return rows if symbols is None else rows.where(F.col("symbol").isin(list(symbols)))
 
 
 def cells(selection: DataFrame, measure: str, name: str) -> DataFrame:
@@ -66,13 +64,19 @@ def price_series_wide(history: DataFrame, symbols, start=None, end=None) -> Data
     return wide(long, "price_usd", symbols)
 
 
+def market_cap_series_wide(history: DataFrame, symbols, start=None, end=None) -> DataFrame:
+    """The charted market-cap series: timestamp plus one market-cap column per chosen symbol."""
+    long = cells(select_rows(history, check_pivot_symbols(symbols), start, end), "marketCapUsd", "market_cap_usd")
+    return wide(long, "market_cap_usd", symbols)
+
+
 def forward_filled_price_series(history: DataFrame, symbols, start=None, end=None) -> DataFrame:
     """Prices of chosen symbols on a shared axis, carrying the last cell forward.
 
     The axis is every instant where any chosen symbol has a cell; each symbol appears
     from its first cell on.  `filled` marks instants where the value was carried.
     """
-    chosen = check_pivot_symbols(symbols)
+    chosen = [s for s in dict.fromkeys(symbols) if s is not None]
     long = cells(select_rows(history, chosen, start, end), "priceUsd", "price_usd")
     axis = long.select("timestamp").distinct()
     grid = axis.select("timestamp", F.explode(F.array(*[F.lit(s) for s in chosen])).alias("symbol"))

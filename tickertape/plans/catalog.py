@@ -11,7 +11,7 @@ re-run of a job reproduces its tables exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickertape.functions.ordering import rank_nulls_last, text_nulls_last
@@ -28,6 +28,8 @@ from tickertape.streaming import jobs as streams
 
 ACTOR = "tester@host"
 STARTED_AT = "2024-02-01 00:00:00"
+# When appended documents are written: after everything stored, so that their ids sort last.
+WRITTEN_AT = "2026-03-10 00:00:00"
 
 # How many leading symbols the charts show when no symbols are given.
 CHART_SYMBOLS = 5
@@ -40,13 +42,10 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
 def leading_symbols(history: DataFrame, k: int = CHART_SYMBOLS) -> list[str]:
     """The first `k` symbols by best-ever rank, skipping case variants of one already chosen."""
     best = history.where(F.col("symbol").isNotNull()).groupBy("symbol").agg(F.min("rank").alias("best_rank"))
-    top = best.orderBy(rank_nulls_last("best_rank"), text_nulls_last("symbol")).limit(4 * k).collect()
-    chosen, folded = [], set()
-    for row in top:
-        if row.symbol.upper() not in folded:
-            folded.add(row.symbol.upper())
-            chosen.append(row.symbol)
-    return chosen[:k]
+    order = [rank_nulls_last("best_rank"), text_nulls_last("symbol")]
+    variant = F.row_number().over(Window.partitionBy(F.upper("symbol")).orderBy(*order))
+    top = best.withColumn("variant", variant).where(F.col("variant") == 1).orderBy(*order).limit(k)
+    return [row.symbol for row in top.collect()]
 
 
 # -- stored history --------------------------------------------------------------------
@@ -195,7 +194,28 @@ def forward_filled_price_series(spark: SparkSession, data_dir: str) -> DataFrame
 
 def dashboard_default_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's opening summary: best-ranked symbol over the newest date."""
-    return dashboard.default_view(_history(spark, data_dir)).summary
+    return _delivered_view(spark, dashboard.default_view(_history(spark, data_dir)))
+
+
+def dashboard_view(spark: SparkSession, data_dir: str, symbol: str = "USDQ", start: str = "2026-02-10",
+                   end: str = "2026-02-20", quantity: float = 2.5) -> DataFrame:
+    """The dashboard for a chosen symbol, date range and quantity: its summary, with series and leaderboard written."""
+    return _delivered_view(spark, dashboard.view(_history(spark, data_dir), symbol, start, end, quantity))
+
+
+def market_cap_series_wide(spark: SparkSession, data_dir: str, symbols=("AAA", "LSP", "XLE", "USDQ")) -> DataFrame:
+    """The charted market-cap series of chosen symbols: one column per symbol."""
+    return series.market_cap_series_wide(_history(spark, data_dir), symbols)
+
+
+def _delivered_view(spark: SparkSession, view: dashboard.DashboardView) -> DataFrame:
+    """Writes the summary, both series and the leaderboard of a view; the summary read back."""
+    target = new_location(spark, "dashboard-view")
+    for name, part in view._asdict().items():
+        # Display labels hold characters that column names in files should not.
+        plain = part.toDF(*[column.replace("#", "position").replace(" ", "_").lower() for column in part.columns])
+        plain.write.parquet(f"{target}/{name}")
+    return spark.read.parquet(f"{target}/summary")
 
 
 def compact_history_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,7 +249,10 @@ def asset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary_requests_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests the summary cannot answer, each with its reason."""
-    return summary.summary_requests_validation(_history(spark, data_dir), tables.summary_requests(spark, data_dir))
+    target = new_location(spark, "rejected-requests")
+    rejected = summary.summary_requests_validation(_history(spark, data_dir), tables.summary_requests(spark, data_dir))
+    rejected.write.parquet(target)
+    return spark.read.parquet(target)
 
 
 def holdings_value_usd(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -330,7 +353,7 @@ def document_store_history(spark: SparkSession, data_dir: str) -> DataFrame:
     their own batch partitions next to it, so nothing already stored is rewritten.
     """
     appended = new_location(spark, "documents")
-    fresh = maintenance.refine_documents(tables.feed_messages(spark, data_dir), ACTOR, STARTED_AT)
+    fresh = maintenance.refine_documents(tables.feed_messages(spark, data_dir), ACTOR, STARTED_AT, WRITTEN_AT)
     store.write_documents(fresh, 0, path=appended)
     return store.read_layered(spark, _history(spark, data_dir), appended, keep_storage_id=True)
 

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickertape.functions.casts import date_literal
 from tickertape.functions.formatting import classify_change, format_percent, format_price
 from tickertape.operators import history as hist
 from tickertape.operators import series, summary
@@ -46,16 +47,29 @@ class DashboardView(NamedTuple):
     leaderboard: DataFrame
 
 
-def default_view(history: DataFrame, n: int = 100) -> DashboardView:
-    """The opening page: summary of the default symbol and range, its two series, the leaderboard."""
-    request = default_request(history)
-    answer = summary.asset_summary(history, request).drop("request_id")
-    selected = history.join(
-        F.broadcast(request.select("symbol", "start_date", "end_date")), "symbol"
-    ).where(hist.between_days(F.col("start_date"), F.col("end_date")))
+def view(history: DataFrame, symbol: str, start, end, quantity: float = 0.0, n: int = 100) -> DashboardView:
+    """The page for a chosen symbol, inclusive date range and quantity to convert.
+
+    Only the chosen rows are summarised and charted; the leaderboard is that of the newest snapshot.
+    """
+    selected = series.select_rows(history, [symbol], start, end)
+    request = history.sparkSession.range(1).select(
+        F.col("id").alias("request_id"), F.lit(symbol).alias("symbol"), date_literal(start).alias("start_date"),
+        date_literal(end).alias("end_date"), F.lit(float(quantity)).alias("quantity"))
     return DashboardView(
-        summary=answer,
-        price_series=series.cells(selected, "priceUsd", "price_usd").orderBy("timestamp", "symbol"),
-        market_cap_series=series.cells(selected, "marketCapUsd", "market_cap_usd").orderBy("timestamp", "symbol"),
+        summary=summary.asset_summary(selected, request).drop("request_id"),
+        price_series=series.price_series(selected),
+        market_cap_series=series.market_cap_series(selected),
         leaderboard=leaderboard(history, n),
     )
+
+
+def default_view(history: DataFrame, n: int = 100) -> DashboardView:
+    """The opening page: the first symbol by rank over the newest stored date.
+
+    The symbol and date are found first, so that the summary reads that day alone.
+    """
+    request = default_request(history).first()
+    if request is None:
+        return view(history.limit(0), "", "1970-01-01", "1970-01-01", n=n)
+    return view(history, request.symbol, request.start_date, request.end_date, n=n)

@@ -24,7 +24,7 @@ from tickertape.streaming import jobs
 def publish_landed(lines: DataFrame, checkpoint: str, quarantine_path: str, *, kafka: dict | None = None,
                    topic_name: str | None = None, archive_path: str | None = None,
                    available_now: bool = False, interval: str = "1 minute") -> StreamingQuery:
-    """Publishes each new landed line that is valid JSON; quarantines the others with file and line.
+    """Publishes each new landed line that is valid JSON; quarantines the others with their file.
 
     `lines` is a stream of (file_name, value), e.g. `sources.responses.stream_landed`.
     Valid lines go to Kafka (`kafka` options and `topic_name`) or, without Kafka, to a
@@ -58,6 +58,6 @@ def consume(spark: SparkSession, history_path: str, quarantine_path: str, checkp
         return topic.stream_topic(spark, archive_path, kafka=kafka)
 
     return [
-        jobs.refine_to_history(source(), history_path, f"{checkpoint_root}/history", actor, at, available_now),
-        jobs.quarantine_messages(source(), quarantine_path, f"{checkpoint_root}/quarantine", available_now),
+        jobs.refine_to_history(source(), history_path, f"{checkpoint_root}/history", actor, at, available_now, interval),
+        jobs.quarantine_messages(source(), quarantine_path, f"{checkpoint_root}/quarantine", available_now, interval),
     ]
