@@ -20,6 +20,9 @@ from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 WHITE_SPACE = (b" ", b"\t", b"\n", b"\x0b", b"\x0c", b"\r")
 
 
+# Rows that a kernel sees at a time: what it makes of them is held in the worker's memory beside the batch.
+_ROWS = 500
+
 _KEPT = "tickertape_worker_state"
 
 
@@ -44,7 +47,7 @@ def append_columns(df: DataFrame, source: str, kernel: Callable[[pa.Array], dict
     kept_names = [f.name for f in kept]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, _ROWS) for whole in batches for at in range(0, whole.num_rows, _ROWS)):
             made = kernel(batch.column(source))
             columns = [batch.column(name) for name in kept_names] + [pa.array(made[f.name]) for f in added]
             yield pa.RecordBatch.from_arrays(columns, names=out.names)

@@ -14,7 +14,7 @@ import numpy as np
 END_OF_TEXT = 2
 _ID_BYTES = 4
 # Words kept in a worker: about 250 bytes each.
-_KEPT_WORDS = 600_000
+_KEPT_WORDS = 300_000
 
 
 class WordEncoder:
