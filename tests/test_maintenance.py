@@ -70,12 +70,32 @@ def test_backfill_rerun_adds_no_rows(spark, small_dir):
     target = tempfile.mkdtemp(prefix="backfill-") + "/t"
     lines = tables.response_lines(spark, small_dir)
     maintenance.backfill_history_from_files(lines, target, ACTOR, AT)
-    first = maintenance.read_partitioned_history(spark, target).count()
+    first = maintenance.read_backfilled_history(spark, target).count()
     maintenance.backfill_history_from_files(lines, target, ACTOR, AT)
-    assert maintenance.read_partitioned_history(spark, target).count() == first
+    assert maintenance.read_backfilled_history(spark, target).count() == first
     expected = maintenance.refine(responses.non_empty(lines), ACTOR, AT)
-    got = maintenance.read_partitioned_history(spark, target).select(*REFINED_COLUMNS)
+    got = maintenance.read_backfilled_history(spark, target).select(*REFINED_COLUMNS)
     assert not compare_rows(_rows(got), _rows(expected))
+    dates = len(glob.glob(f"{target}/snapshotDate=*"))
+    assert len(glob.glob(f"{target}/*/*/*.parquet")) <= 2 * dates
+
+
+def test_backfill_takes_new_files_only_and_ignores_a_stopped_batch(spark):
+    target = tempfile.mkdtemp(prefix="backfill-") + "/t"
+
+    def land(*names):
+        rows = [(name, json.dumps({"data": [{"id": name}], "timestamp": 1704067200000})) for name in names]
+        return spark.createDataFrame(rows, "file_name string, value string")
+
+    def stored():
+        return sorted(r.id for r in maintenance.read_backfilled_history(spark, target).collect())
+
+    store.write_batch(maintenance.refine(land("a", "b"), ACTOR, AT), target, "stopped before its files were listed")
+    assert stored() == []
+    maintenance.backfill_history_from_files(land("a", "b"), target, ACTOR, AT)
+    for _ in range(2):
+        maintenance.backfill_history_from_files(land("a", "b", "c"), target, ACTOR, AT)
+        assert stored() == ["a", "b", "c"]
 
 
 def test_publish_and_quarantine_partition_non_empty_lines(spark, small_dir):

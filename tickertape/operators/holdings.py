@@ -63,14 +63,20 @@ def portfolio_value_latest(holdings: DataFrame, history: DataFrame) -> DataFrame
 
 
 def portfolio_value_daily(holdings: DataFrame, history: DataFrame) -> DataFrame:
-    """Per account and UTC day, the value of its holdings at each symbol's closing price."""
+    """Per account and UTC day, the value of its holdings at each symbol's closing price.
+
+    An account's holdings of one symbol are added up first, so each takes part in the join
+    with the daily prices once.
+    """
     held = distinct_holdings(holdings).where(F.col("quantity").isNotNull() & F.col("symbol").isNotNull())
-    closes = daily_closes(history)
-    valued = held.join(closes, "symbol").select(
-        "account_id", "day", convert_to_usd(F.col("quantity"), F.col("close")).alias("value")
+    positions = held.groupBy("account_id", "symbol").agg(
+        F.count(F.lit(1)).alias("holdings"), F.sum(F.col("quantity").cast("double")).alias("quantity")
+    )
+    valued = positions.join(daily_closes(history), "symbol").select(
+        "account_id", "day", "holdings", convert_to_usd(F.col("quantity"), F.col("close")).alias("value")
     )
     return valued.groupBy("account_id", "day").agg(
-        F.count(F.lit(1)).alias("priced"), F.sum("value").alias("value_usd")
+        F.sum("holdings").alias("priced"), F.sum("value").alias("value_usd")
     )
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickertape.functions.casts import utc_day
 from tickertape.operators.history import in_days
 
 
@@ -74,7 +75,9 @@ def forward_filled_price_series(history: DataFrame, symbols, start=None, end=Non
     """Prices of chosen symbols on a shared axis, carrying the last cell forward.
 
     The axis is every instant where any chosen symbol has a cell; each symbol appears
-    from its first cell on.  `filled` marks instants where the value was carried.
+    from its first cell on.  `filled` marks instants where the value was carried.  Cells
+    are carried within each day, and the last one of each day over the days after it, so
+    a long range is filled by many tasks.
     """
     chosen = [s for s in dict.fromkeys(symbols) if s is not None]
     long = cells(select_rows(history, chosen, start, end), "priceUsd", "price_usd")
@@ -82,9 +85,14 @@ def forward_filled_price_series(history: DataFrame, symbols, start=None, end=Non
     grid = axis.select("timestamp", F.explode(F.array(*[F.lit(s) for s in chosen])).alias("symbol"))
     merged = grid.join(long.select("timestamp", "symbol", "price_usd", F.col("timestamp").alias("_src")),
                        ["timestamp", "symbol"], "left")
-    upto = Window.partitionBy("symbol").orderBy("timestamp").rowsBetween(Window.unboundedPreceding, 0)
     cell = F.when(F.col("_src").isNotNull(), F.struct("_src", "price_usd"))
-    carried = merged.select("timestamp", "symbol", F.last(cell, ignorenulls=True).over(upto).alias("_cell"))
+    merged = merged.select("timestamp", "symbol", utc_day(F.col("timestamp")).alias("_day"), cell.alias("_cell"))
+    within = Window.partitionBy("symbol", "_day").orderBy("timestamp").rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy("symbol").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    before = merged.groupBy("symbol", "_day").agg(F.max("_cell").alias("_last")).select(
+        "symbol", "_day", F.last("_last", ignorenulls=True).over(earlier).alias("_before"))
+    carried = merged.withColumn("_cell", F.last("_cell", ignorenulls=True).over(within)).join(
+        before, ["symbol", "_day"]).withColumn("_cell", F.coalesce("_cell", "_before"))
     return carried.where(F.col("_cell").isNotNull()).select(
         "timestamp", "symbol", F.col("_cell.price_usd").alias("price_usd"),
         (F.col("_cell._src") < F.col("timestamp")).alias("filled"),

@@ -325,15 +325,13 @@ def backfill_history_from_files(spark: SparkSession, data_dir: str) -> DataFrame
     target = new_location(spark, "backfill")
     lines = tables.response_lines(spark, data_dir)
     maintenance.backfill_history_from_files(lines, target, ACTOR, STARTED_AT)
-    return maintenance.read_partitioned_history(spark, target)
+    return maintenance.read_backfilled_history(spark, target)
 
 
 def append_history_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Appends the refined topic batch to the history; a retry replaces it."""
     log = new_location(spark, "history-log")
-    batch = tables.feed_messages(spark, data_dir)
-    for _attempt in range(2):  # the second attempt is a retry of the same batch and must replace it
-        maintenance.append_refined_batch(batch, log, 0, ACTOR, STARTED_AT)
+    maintenance.append_refined_batch(tables.feed_messages(spark, data_dir), log, 0, ACTOR, STARTED_AT)
     return store.read_layered(spark, _history(spark, data_dir), log)
 
 

@@ -65,10 +65,11 @@ def write_by_date(df: DataFrame, path: str) -> None:
 def write_batch(df: DataFrame, path: str, batch_id, by_date: bool = True) -> None:
     """Writes one batch into partitions (snapshotDate, batchId), replacing an earlier attempt.
 
-    With `by_date=False` the batch is partitioned by `batchId` only (for tables without
-    a snapshot time, such as quarantines and per-batch increments).
+    Rows are brought together by date first, so a batch gives each date few files whatever
+    the number of tasks.  With `by_date=False` the batch is partitioned by `batchId` only
+    (for tables without a snapshot time, such as quarantines and per-batch increments).
     """
-    out = with_snapshot_date(df) if by_date else df
+    out = with_snapshot_date(df).hint("rebalance", SNAPSHOT_DATE) if by_date else df
     out = out.withColumn(BATCH_ID, F.lit(str(batch_id)))
     parts = [SNAPSHOT_DATE, BATCH_ID] if by_date else [BATCH_ID]
     with microsecond_timestamps(df.sparkSession):
