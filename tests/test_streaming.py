@@ -1,6 +1,7 @@
 """Streaming jobs: restarts add nothing, retries replace, late data is kept, views equal batch."""
 
 import datetime as dt
+import glob
 import json
 import tempfile
 
@@ -112,3 +113,17 @@ def test_stream_views_equal_batch_brute_force(spark, small_dir):
     expected_cells = series.cells(series.select_rows(refined), "priceUsd", "price_usd")
     got_cells = streams.read_price_series(spark, f"{where}/prices")
     assert not compare_rows([tuple(r) for r in got_cells.collect()], [tuple(r) for r in expected_cells.collect()])
+
+
+def test_view_keeps_few_folders_over_many_batches(spark, monkeypatch):
+    monkeypatch.setattr(streams, "KEPT_VERSIONS", 3)
+    where, schema, want = tempfile.mkdtemp(prefix="versions-"), "id string, n long", {}
+    for number in range(11):
+        changed = {"first": 0} if number == 0 else {f"k{number % 4}": number, "every": number}
+        batch = spark.createDataFrame(list(changed.items()), schema).coalesce(1)
+        for _attempt in range(1 + (number in (3, 7))):  # a retried batch writes the same again
+            streams.write_version(batch, number, where, ["id"])
+        want |= changed
+        got = streams.newest_versions(spark, where, batch.schema, ["id"])
+        assert {r.id: r.n for r in got.collect()} == want
+    assert len(glob.glob(f"{where}/batchId=*")) == 5
