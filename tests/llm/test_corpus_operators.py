@@ -146,3 +146,18 @@ def test_conversations_are_found_from_quotations(spark):
     assert [(r.reply_to, r.conversation_id, r.depth) for r in got] == [
         (None, 1, 0), (1, 1, 1), (2, 1, 2), (3, 1, 3), (None, 5, 0), (None, 6, 0), (None, 7, 0), (None, 8, 0)]
     assert got[1].own_text == "Fine."
+
+
+def test_parts_of_messages_and_older_originals_are_found(spark):
+    long = "Dear all,\n\nThe parcel came on Tuesday,\nbut its lid was open.\n\nShall we send it back?"
+    rows = [(1, long), (2, "Dear all,\n\nLunch is at noon."),
+            (3, "Yes.\n> Shall we send it back?"),  # one paragraph
+            (4, "Oh.\n> but its lid was open."),  # one line of a paragraph
+            (5, "Why?\n> Nobody kept this answer.\n> > The parcel came on Tuesday, but its lid was open."),  # the direct original is missing
+            (6, "Where?\n> Dear all,\n>\n> Lunch is at noon."),
+            (7, "Who?\n> Dear all,\n>\n> Here is something that nobody here has ever written.")]
+    rows += [(i, f"ok\n> question {i}") for i in range(100, 180)] + [(i + 100, f"thanks\n> ok\n> > question {i}") for i in range(100, 180)]
+    rows += [(i + 200, f"bye\n> lost {i}\n> > ok\n> > > question {i}") for i in range(100, 180)]  # a frequent word, told apart by what it answers
+    got = {r.message_id: r.reply_to for r in quotations.conversations(spark.createDataFrame(rows, "message_id long, text string")).collect()}
+    assert [got[i] for i in range(1, 8)] == [None, None, 1, 1, 1, 2, None]
+    assert all(got[i] is None and got[i + 100] == i and got[i + 200] == i for i in range(100, 180))

@@ -1,9 +1,11 @@
 """Conversations rebuilt from messages that quote each other.
 
-A reply quotes its original with one more `>` before each line.  With one level taken off, the
-quotation is the text of the original, so its hash finds the original.  Line breaks, spacing,
-case and `On ... wrote:` lines do not matter.  Messages then follow their originals up to the
-message that began the conversation.
+A reply quotes its original with one more `>` before each line, and what the original quotes
+with two more.  Most replies quote whole messages, down to some level: then the hash of all
+levels they still hold finds the original.  Where it finds none, every quoted line, paragraph
+and level is looked up by itself, and the message that holds most of the quotation is the
+original.  Line breaks, spacing, case and `On ... wrote:` lines do not matter.  Messages then
+follow their originals up to the message that began the conversation.
 """
 
 from __future__ import annotations
@@ -13,52 +15,143 @@ from pyspark.sql import functions as F
 
 _MARKS = r"^(?:\s*>)+"
 _SILENT = r"^\s*$|^\s*On .{1,200} wrote:\s*$"
+# A passage that more messages say than this stands for the first of them alone.
+FREQUENT = 50
+# The last bits of a passage's hash hold its length.
+_LENGTH = (1 << 16) - 1
 
 
 def _lines(text: Column) -> Column:
-    """(level, content) of every line that says something."""
-    spoken = F.filter(F.split(text, r"\r?\n"), lambda line: ~F.regexp_replace(line, _MARKS, "").rlike(_SILENT))
-    return F.transform(spoken, lambda line: F.struct(
-        F.length(F.regexp_replace(F.regexp_extract(line, _MARKS, 0), r"\s", "")).alias("level"),
-        F.trim(F.regexp_replace(F.regexp_replace(line, _MARKS, ""), r"\s+", " ")).alias("content")))
+    """(level, content) of every line; lines that say nothing have no content."""
+    def line(given: Column) -> Column:
+        content = F.regexp_replace(given, _MARKS, "")
+        return F.struct(F.length(F.regexp_replace(F.regexp_extract(given, _MARKS, 0), r"\s", "")).alias("level"),
+                        F.when(content.rlike(_SILENT), "").otherwise(F.trim(F.regexp_replace(content, r"\s+", " "))).alias("content"))
 
+    return F.transform(F.split(text, r"\r?\n"), line)
 
-def _hash(lines: Column) -> Column:
-    """Hash of the passages: lines of one level flow together, a change of level is part of the text."""
-    marked = F.transform(lines, lambda line, i: F.concat(
-        F.when((i > 0) & (F.get(lines, i - 1)["level"] == line["level"]), "").otherwise(F.concat(F.lit("\n"), line["level"])),
-        F.lit(" "), F.lower(line["content"])))
-    return F.when(F.size(lines) > 0, F.xxhash64(F.array_join(marked, "")))
+
+def _runs(lines: Column) -> Column:
+    """(level, content) of neighbouring lines of one level, flowing together in lower case; an empty line ends a run."""
+    def marked(line: Column, i: Column) -> Column:
+        before = F.get(lines, i - 1)
+        flows = (i > 0) & (before["level"] == line["level"]) & (before["content"] != "") & (line["content"] != "")
+        return F.concat(F.when(flows, " ").otherwise(F.concat(F.lit("\n"), line["level"], F.lit(" "))), F.lower(line["content"]))
+
+    runs = F.filter(F.split(F.array_join(F.transform(lines, marked), ""), "\n"), lambda run: run.rlike(r"^[0-9]+ ."))
+    return F.transform(runs, lambda run: F.struct(
+        F.substring_index(run, " ", 1).cast("int").alias("level"), F.regexp_replace(run, "^[0-9]+ ", "").alias("content")))
+
+
+def _levels(runs: Column) -> Column:
+    """(level, content) of everything said at each level, by level."""
+    levels = F.array_sort(F.array_distinct(F.transform(runs, lambda run: run["level"])))
+    return F.transform(levels, lambda level: F.struct(level.alias("level"), F.array_join(
+        F.transform(F.filter(runs, lambda run: run["level"] == level), lambda run: run["content"]), " ").alias("content")))
+
+
+def _hashed(passages: Column) -> Column:
+    """(level, words) of passages: the hash of each one's content, which ends in its length."""
+    return F.transform(passages, lambda p: F.struct(p["level"].alias("level"), F.xxhash64(p["content"]).bitwiseAND(~_LENGTH).bitwiseOR(
+        F.least(F.length(p["content"]), F.lit(_LENGTH)).cast("long")).alias("words")))
+
+
+def _from_level(levels: Column, first: Column | int) -> Column:
+    """Key of what is held from level `first` on, as a message has it whose own words stand there."""
+    return F.xxhash64(F.transform(F.filter(levels, lambda p: p["level"] >= first), lambda p: F.struct(
+        (p["level"] - first).alias("level"), p["words"].alias("words"))))
+
+
+def _beginnings(levels: Column) -> Column:
+    """(key, whole) of a message's levels from its own words down to each level, and of the whole message."""
+    keys = F.transform(levels, lambda p, i: F.struct(
+        F.xxhash64(F.slice(levels, 1, i + 1)).alias("key"), (i == F.size(levels) - 1).alias("whole")))
+    return F.filter(keys, lambda k: k["whole"] | (F.get(levels, F.lit(0))["level"] == 0))
 
 
 def parse(messages: DataFrame, message_id: str = "message_id", text: str = "text") -> DataFrame:
-    """message_id, the message's own words, and hashes of its text, its own words and what it quotes."""
+    """message_id, the message's own words, its `beginnings`, and the key of all it `quotes`, or null."""
     rows = messages.select(F.col(message_id).alias("message_id"), _lines(F.coalesce(F.col(text), F.lit(""))).alias("lines"))
+    rows = rows.withColumn("lines", F.filter("lines", lambda line: line["content"] != ""))
+    rows = rows.withColumn("runs", _runs(F.col("lines"))).withColumn("levels", _hashed(_levels(F.col("runs"))))
     own = F.filter("lines", lambda line: line["level"] == 0)
-    quoted = F.transform(F.filter("lines", lambda line: line["level"] > 0), lambda line: F.struct(
-        (line["level"] - 1).alias("level"), line["content"].alias("content")))
-    rows = rows.withColumns({"own": own, "quoted": quoted})
-    nearest = F.filter("quoted", lambda line: line["level"] == 0)
     return rows.select(
-        "message_id", F.array_join(F.transform("own", lambda line: line["content"]), "\n").alias("own_text"),
-        _hash(F.col("lines")).alias("whole"), _hash(F.col("own")).alias("said"),
-        _hash(F.col("quoted")).alias("quotes_whole"), _hash(nearest).alias("quotes_said"))
+        "message_id", F.array_join(F.transform(own, lambda line: line["content"]), "\n").alias("own_text"),
+        _beginnings(F.col("levels")).alias("beginnings"),
+        F.when(F.exists("levels", lambda p: p["level"] > 0), _from_level(F.col("levels"), 1)).alias("quotes"))
 
 
 def link(parsed: DataFrame) -> DataFrame:
-    """`parsed` with reply_to, the message that each one quotes, or null.
+    """`parsed` with reply_to, the message whose beginning each one quotes, or null.
 
-    A quotation of a whole message, older quotations included, comes before one of its own
-    words alone.  Of originals with the same text the first counts, so copies add no links.
-    An original has a smaller message_id than its replies.
+    A message quoted to its end comes before one whose oldest quotations were trimmed.  Of
+    originals with the same text the first counts, so copies add no links.  An original has a
+    smaller message_id than its replies.
     """
-    def originals(said: str, name: str) -> DataFrame:
-        return parsed.where(F.col(said).isNotNull()).groupBy(F.col(said).alias(f"_{name}")).agg(F.min("message_id").alias(name))
+    begun = parsed.select("message_id", F.explode("beginnings").alias("b")).groupBy(F.col("b.key").alias("key")).agg(
+        F.min(F.when(F.col("b.whole"), F.col("message_id"))).alias("whole"), F.min("message_id").alias("trimmed"))
+    earlier = [F.when(F.col(name) < F.col("message_id"), F.col(name)) for name in ("whole", "trimmed")]
+    return parsed.join(begun, F.col("quotes") == F.col("key"), "left").select(
+        "message_id", "own_text", F.col("quotes").isNotNull().alias("quoting"), F.coalesce(*earlier).alias("reply_to"))
+
+
+def _passages(messages: DataFrame, message_id: str, text: str) -> DataFrame:
+    """message_id, `levels`, and `held`: every line, paragraph and level of the message."""
+    rows = messages.select(F.col(message_id).alias("message_id"), _lines(F.coalesce(F.col(text), F.lit(""))).alias("lines"))
+    rows = rows.withColumn("runs", _runs(F.col("lines"))).withColumn("whole", _levels(F.col("runs")))
+    lines = F.transform(F.filter("lines", lambda line: line["content"] != ""), lambda line: F.struct(
+        line["level"].alias("level"), F.lower(line["content"]).alias("content")))
+    return rows.select("message_id", _hashed(F.col("whole")).alias("levels"),
+                       F.array_distinct(_hashed(F.concat(lines, F.col("runs"), F.col("whole")))).alias("held"))
+
 
-    whole, own = originals("whole", "by_whole"), originals("said", "by_own")
-    linked = parsed.join(whole, F.col("quotes_whole") == F.col("_by_whole"), "left").join(own, F.col("quotes_said") == F.col("_by_own"), "left")
-    earlier = [F.when(F.col(name) < F.col("message_id"), F.col(name)) for name in ("by_whole", "by_own")]
-    return linked.select("message_id", "own_text", F.coalesce(*earlier).alias("reply_to"))
+def _keys(level: Column) -> Column:
+    """Keys of what is said at a level: each passage, each with all of the next level, and everything from there on."""
+    said = F.transform(F.filter("held", lambda p: p["level"] == level), lambda p: p["words"])
+    below = F.get(F.filter("levels", lambda p: p["level"] == level + 1), F.lit(0))["words"]
+    return F.concat(said, F.transform(said, lambda words: F.xxhash64(words, below)), F.array(_from_level(F.col("levels"), level)))
+
+
+def link_by_passages(replies: DataFrame, passages: DataFrame) -> DataFrame:
+    """message_id and reply_to of those `replies` that quote parts of a known message.
+
+    An original says at least half of what is quoted at its level.  The one that holds most of
+    the quotation counts, then the nearest level, then the first message.
+    """
+    said = passages.where(F.exists("held", lambda p: p["level"] == 0))
+    beginnings = F.transform("levels", lambda p, i: F.xxhash64(F.slice("levels", 1, i + 1)))
+    said = said.select(F.col("message_id").alias("original"), F.explode(F.array_distinct(F.concat(_keys(F.lit(0)), beginnings))).alias("key"))
+    first = said.groupBy("key").agg(F.min("original").alias("first"), F.count(F.lit(1)).alias("times"))
+
+    levels = F.filter(F.transform("levels", lambda p: p["level"]), lambda level: level > 0)
+    asked = replies.select("message_id", "levels", "held", F.explode(levels).alias("up"))
+    asked = asked.select("message_id", "up", F.explode(F.array_distinct(_keys(F.col("up")))).alias("key")).join(first, "key").checkpoint()
+    several = F.col("times").between(2, FREQUENT)
+    met = asked.where(~several).select("message_id", "up", F.col("first").alias("original")).union(
+        asked.where(several).select("message_id", "up", "key").join(said, "key").select("message_id", "up", "original"))
+    met = met.where(F.col("original") < F.col("message_id")).distinct()
+
+    def weight(words: Column) -> Column:
+        return F.aggregate(words, F.lit(0).cast("long"), lambda total, w: total + w.bitwiseAND(_LENGTH))
+
+    def placed(held: str, up: Column) -> Column:
+        """Passages as numbers that also tell their level, seen from `up` levels higher."""
+        return F.transform(F.filter(held, lambda p: p["level"] >= up), lambda p: F.xxhash64(
+            p["words"], p["level"] - up).bitwiseAND(~_LENGTH).bitwiseOR(p["words"].bitwiseAND(_LENGTH)))
+
+    def own(held: str, up: Column) -> Column:
+        return F.transform(F.filter(held, lambda p: p["level"] == up), lambda p: p["words"])
+
+    up = F.col("up")
+    both = met.join(replies.select("message_id", "levels", "held"), "message_id").join(
+        passages.select(F.col("message_id").alias("original"), F.col("held").alias("theirs")), "original")
+    both = both.select(
+        "message_id", "original", "up", weight(F.array_intersect(placed("held", up), placed("theirs", F.lit(0)))).alias("same"),
+        weight(F.array_intersect(own("held", up), own("theirs", F.lit(0)))).alias("said"), weight(own("levels", up)).alias("quoted"))
+    both = both.where(2 * F.col("said") >= F.col("quoted"))
+    top = both.groupBy("message_id").agg(F.max(F.struct("same", (-up).alias("up"))).alias("top"))
+    return both.join(top, "message_id").where((F.col("same") == F.col("top.same")) & (-up == F.col("top.up"))).groupBy(
+        "message_id").agg(F.min("original").alias("reply_to"))
 
 
 def conversations(messages: DataFrame, message_id: str = "message_id", text: str = "text") -> DataFrame:
@@ -69,6 +162,11 @@ def conversations(messages: DataFrame, message_id: str = "message_id", text: str
     begins its own conversation; one without a text has an empty own_text.
     """
     linked = link(parse(messages, message_id, text).checkpoint()).checkpoint()
+    unknown = linked.where(F.col("quoting") & F.col("reply_to").isNull()).select("message_id").distinct()
+    if not unknown.isEmpty():
+        passages = _passages(messages, message_id, text).checkpoint()
+        parts = link_by_passages(passages.join(unknown, "message_id", "left_semi"), passages).withColumnRenamed("reply_to", "part_of")
+        linked = linked.join(parts, "message_id", "left").withColumn("reply_to", F.coalesce("reply_to", "part_of")).checkpoint()
     # Each round doubles how far up every message has looked.  A repeated message_id takes its smallest link.
     steps = linked.where(F.col("message_id").isNotNull()).groupBy("message_id").agg(F.min("reply_to").alias("up"))
     steps = steps.select("message_id", F.coalesce("up", "message_id").alias("up"), F.col("up").isNotNull().cast("int").alias("depth")).checkpoint()
