@@ -91,8 +91,11 @@ def link(parsed: DataFrame) -> DataFrame:
     begun = parsed.select("message_id", F.explode("beginnings").alias("b")).groupBy(F.col("b.key").alias("key")).agg(
         F.min(F.when(F.col("b.whole"), F.col("message_id"))).alias("whole"), F.min("message_id").alias("trimmed"))
     earlier = [F.when(F.col(name) < F.col("message_id"), F.col(name)) for name in ("whole", "trimmed")]
-    return parsed.join(begun, F.col("quotes") == F.col("key"), "left").select(
-        "message_id", "own_text", F.col("quotes").isNotNull().alias("quoting"), F.coalesce(*earlier).alias("reply_to"))
+    found = parsed.where(F.col("quotes").isNotNull()).join(begun, F.col("quotes") == F.col("key"), "left").select(
+        "message_id", "own_text", F.lit(True).alias("quoting"), F.coalesce(*earlier).alias("reply_to"))
+    # Messages without quotations would all meet in one task of the join.
+    return found.union(parsed.where(F.col("quotes").isNull()).select(
+        "message_id", "own_text", F.lit(False), F.lit(None).cast(parsed.schema["message_id"].dataType)))
 
 
 def _passages(messages: DataFrame, message_id: str, text: str) -> DataFrame:
