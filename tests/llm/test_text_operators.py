@@ -65,6 +65,15 @@ def test_tokens_with_a_checksum_count_only_if_it_holds():
     assert secret_scan.find_secrets(f"x ghp_{body}zzzzzz y".encode()) == []
 
 
+def test_private_keys_with_headers_and_blocks_are_found_whole():
+    pem = "-----BEGIN RSA PRIVATE KEY-----\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\nbWFkZSB1cA==\n-----END RSA PRIVATE KEY-----"
+    pgp = "-----BEGIN PGP PRIVATE KEY BLOCK-----\nComment: made-up - not a key\n\nbWFkZSB1cA==\n-----END PGP PRIVATE KEY BLOCK-----"
+    cut = "-----BEGIN RSA PRIVATE KEY-----\nbWFk and well-known prose "
+    text = f"a {pem} b {pgp} c {cut}{pem} d {cut}"
+    assert secret_scan.redact_bytes(text.encode()).decode() == f"a [private_key] b [private_key] c {cut}[private_key] d {cut}"
+    assert secret_scan.find_secrets(("-----BEGIN PRIVATE KEY-----" * 20_000).encode()) == []
+
+
 def test_redaction_keeps_everything_else(spark):
     rows = _frame(spark, ["é password=hunter2hunter2 end", "plain", None, ""])
     assert [r.text for r in secret_scan.redact(rows).orderBy("doc_id").collect()] == ["é [assign] end", "plain", None, ""]

@@ -24,7 +24,10 @@ ASSIGN = re.compile(rb"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]
 ACCESS = re.compile(rb"AKIA[A-Z0-9]+")
 HEX = re.compile(rb"[0-9a-f]+")
 CODE_HOST = re.compile(rb"(?:gh[opusr]|npm)_([A-Za-z0-9]{36})(?![A-Za-z0-9])")
-PRIVATE_KEY = re.compile(rb"-----BEGIN ([A-Z ]*)PRIVATE KEY-----[^-]*-----END \1PRIVATE KEY-----")
+# Up to the key's own end, over header lines with hyphens, but never into another key.
+PRIVATE_KEY = re.compile(
+    rb"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?)-----"
+    rb"(?:[^-]++|-(?!----(?:BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?|END \1)-----))*+-----END \1-----")
 
 BASE62 = string.digits + string.ascii_uppercase + string.ascii_lowercase
 SHORTEST_HEX = 24
