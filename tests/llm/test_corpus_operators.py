@@ -53,6 +53,16 @@ def test_one_document_of_each_class_stays_also_with_repeated_ids(spark):
     assert sorted(((r.doc_id or 0), r.text or "") for r in kept) == [(1, long), (3, "a b c d e f"), (3, "g h i"), (4, "")]
 
 
+def test_near_copies_are_linked_once_also_without_or_with_repeated_ids(spark):
+    words = [str(i) for i in range(100)]
+    text, near, other = (" ".join([*words[:99], last]) for last in ("a", "b", "c"))
+    rows = [(None, text), (None, near), (7, other), (7, other), (7, other)]
+    for some in (rows, rows[:2], [(7, text), (7, near)]):
+        table = spark.createDataFrame(some, "doc_id long, text string")
+        assert [r.n_links for r in similarity_join.similar_documents(table).collect()] == [len(some) - 1] * len(some)
+        assert [r.doc_id for r in similarity_join.one_of_each(table).collect()] == [some[-1][0]]
+
+
 def test_shards_are_contiguous_balanced_and_whole(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet").repartition(7)
     rows = sharding.balanced_shards(sharding.row_sizes(docs), 40).toPandas()

@@ -203,9 +203,7 @@ def _in_blocks(rows: DataFrame, key: str, blocks) -> DataFrame:
 
 
 def _set_batch(texts: pa.Array) -> dict:
-    found = [shingles(data) for data in as_bytes(texts)]
-    return {"set": pa.array([runs.tobytes() for runs in found], pa.binary()),
-            "found_key": pa.array([text_key(runs) if len(runs) else None for runs in found], pa.int64())}
+    return {"set": pa.array([shingles(data).tobytes() for data in as_bytes(texts)], pa.binary())}
 
 
 def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -215,34 +213,32 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     n_links counts the other documents that are at least 80% similar, exact copies included.
     A text of one to four words is similar to its copies only; one without words, or null, to none.
     """
-    return _linked(docs, doc_id, text).drop("key")
+    return _linked(_tagged(docs.select(doc_id, text)), doc_id, text).select("doc_id", "class_id", "n_links")
 
 
 def one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """`docs` with one row of each class of similar documents: that of the smallest doc_id.
+    """`docs` with one row of each class of similar documents: one with the smallest doc_id.
 
     Texts without words are in no class, so all of them stay.
     """
-    linked = _linked(docs, doc_id, text).withColumn("stays", F.col("doc_id").eqNullSafe(F.col("class_id"))).checkpoint()
-    ids = linked.groupBy(F.col("doc_id").alias("_id")).agg(F.count(F.lit(1)).alias("_rows"), F.min("stays").alias("_stays"))
-    by_id = F.col(doc_id).eqNullSafe(F.col("_id"))
-    repeated = ids.where("_rows > 1").select("_id")
-    kept = docs.join(ids.where("_rows > 1 OR NOT _stays").select("_id"), by_id, "left_anti")
-    if repeated.isEmpty():
-        return kept
-    # Rows that share a doc_id are told apart by their texts.
-    again = append_columns(docs.join(repeated, by_id, "left_semi"), text, _set_batch, "set binary, found_key long").drop("set")
-    best = linked.where("stays AND key IS NOT NULL").select(F.col("doc_id").alias("_id"), "key").distinct()
-    chosen = again.join(best, by_id & (F.col("found_key") == F.col("key")), "left_semi").dropDuplicates([doc_id, "found_key"])
-    return kept.union(chosen.select(docs.columns)).union(again.where("found_key IS NULL").select(docs.columns))
-
-
-def _linked(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """doc_id, class_id, n_links and the key of the text's runs, for every row."""
-    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    tagged = _tagged(docs)
+    linked = _linked(tagged, doc_id, text).where(F.col("class").isNotNull()).select("_row", "doc_id", "class", "class_id").checkpoint()
+    first = linked.where(F.col("doc_id").eqNullSafe(F.col("class_id"))).groupBy("class").agg(F.min("_row").alias("_row"))
+    return tagged.join(linked.join(first, "_row", "left_anti"), "_row", "left_anti").select(docs.columns)
+
+
+def _tagged(docs: DataFrame) -> DataFrame:
+    """`docs` with `_row`, which finds a row again also where doc_id is null or repeated."""
+    return docs.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+
+
+def _linked(tagged: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """_row, doc_id, class, class_id and n_links of every row; class is null for a text without words."""
+    texts = tagged.select("_row", F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     signed = append_columns(texts, "text", _sign_batch, "key long, runs long, sign binary, bands array<long>", True).checkpoint()
     keyed = signed.where(F.col("key").isNotNull())
-    distinct = keyed.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.max("runs").alias("runs"))
+    distinct = keyed.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.min("_row").alias("first_row"),
+                                        F.count(F.lit(1)).alias("copies"), F.max("runs").alias("runs"))
 
     # Texts that share a band with another one, band by band.
     banded = keyed.select("key", F.explode("bands").alias("band")).distinct()
@@ -254,12 +250,12 @@ def _linked(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
         partial(_tie_bands, limits=least_matches()), "a long, b long")
     clusters = connected_components(links).withColumnsRenamed({"node": "key", "root": "cluster"})
 
-    # The runs of every text in a cluster, read again from one of its documents.
+    # The runs of every text in a cluster, read again from one of its rows.
     members = clusters.join(distinct, "key")
     total = members.groupBy("cluster").agg(F.sum("runs").alias("all_runs"))
     members = members.join(total, "cluster").checkpoint()
-    chosen = texts.join(members, F.col("doc_id") == F.col("first_id"))
-    sets = append_columns(chosen, "text", _set_batch, "set binary, found_key long", True).where("found_key = key")
+    chosen = texts.select("_row", "text").join(members, F.col("_row") == F.col("first_row"))
+    sets = append_columns(chosen, "text", _set_batch, "set binary", True)
     sets = _in_blocks(sets, "cluster", F.ceil(2 * F.col("all_runs") / BLOCK_RUNS))
     compared = sets.select("group", "key", "copies", "block", "between", "set").repartition("group").sortWithinPartitions(
         "group", "key").mapInPandas(_compare_clusters, "a long, b long, links long").checkpoint()
@@ -268,7 +264,7 @@ def _linked(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     named = classes.join(distinct, "key").groupBy("class").agg(F.min("first_id").alias("class_id"))
     linked = compared.groupBy(F.col("a").alias("key")).agg(F.sum("links").alias("links"))
     verdicts = distinct.join(classes, "key", "left").join(named, "class", "left").join(linked, "key", "left").select(
-        "key", F.coalesce("class_id", "first_id").alias("class_id"),
+        "key", F.coalesce("class", "key").alias("class"), F.coalesce("class_id", "first_id").alias("class_id"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    return signed.select("doc_id", "key").join(verdicts, "key", "left").select(
-        "doc_id", "key", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    return signed.select("_row", "doc_id", "key").join(verdicts, "key", "left").select(
+        "_row", "doc_id", "class", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
