@@ -107,6 +107,15 @@ def test_trees_add_numbers_that_look_like_the_sure_ones(spark):
     assert found.base == [] and [s.kind for s in found.added] == ["number"]
 
 
+def test_numbers_side_by_side_are_found_one_by_one(spark):
+    cards = ["4111 1111 1111 1111", "5500000000000004", "4012-8888-8888-1881", "378282246310005"]
+    sure = [f"my card {random.choice(cards)} is new" for _ in range(300)]
+    wrong = [f"order {random.randint(10**14, 10**15 - 1)}{i % 10} shipped" for i in range(300)]
+    pair = "my card 4111111111111111 5500000000000004 is new"
+    found = personal_data.find(_frame(spark, [*sure, *wrong, pair])).where("doc_id = 600").first()
+    assert found.base == [] and sorted(pair[s.start:s.end] for s in found.added) == ["4111111111111111", "5500000000000004"]
+
+
 def test_language_of_held_out_texts_and_of_texts_without_letters(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text", "lang")
     filters = language_id.fit(docs.where(~language_id.held_out()))

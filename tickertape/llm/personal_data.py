@@ -5,6 +5,8 @@ always reported.  Besides, two generous generators propose every stretch that mi
 contact address or a number of a person.  Boosted trees, trained on the proposals that the
 strict tests settle either way, judge the rest by form and surroundings.  A proposal is
 reported if its probability reaches a threshold calibrated on proposals kept out of training.
+Numbers side by side look like one, so neighbouring groups of its digits are judged too, and the
+most probable ones that do not overlap are reported.
 """
 
 from __future__ import annotations
@@ -25,9 +27,12 @@ BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 
 NUMBER_LIKE = r"[0-9](?:[\x20().:/-]{0,2}+[0-9]){6,}+"
 ADDRESS_LIKE = r"(?<![^\x20\n\t<>(),;])[^\x20\n\t<>(),;@]++(?:@|\x20?[(\[]at[)\]]\x20?)[^\x20\n\t<>(),;@]++"
+CARD_FORM = r"^(?:[0-9]{12,19}|[0-9]{4}(?:[\x20-][0-9]{4}){2,3}(?:[\x20-][0-9]{1,3})?|[0-9]{4}[\x20-][0-9]{6}[\x20-][0-9]{4,5})$"
+DATE_OR_TIME = r"[0-9]:[0-9]|(?<![0-9])[12][0-9]{3}[-/][01]?[0-9][-/][0-3]?[0-9](?![0-9])|(?:[0-9]+\.){3}"
+SHORTEST, LONGEST = 7, 19
 SURROUNDINGS = 24
 FEATURES = ["digits", "letters", "length", "separators", "groups", "first_group", "dots", "has_at", "plus_before",
-            "named_before", "money_before", "word_after"]
+            "named_before", "money_before", "word_after", "valid_card"]
 
 
 def _digits(text: Column) -> Column:
@@ -89,6 +94,49 @@ def propose(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.select(*[c for c in docs.columns if c != text], F.concat(*map(valid, BASE)).alias("base"), proposed.alias("proposed"))
 
 
+def parts(proposals: DataFrame) -> DataFrame:
+    """Neighbouring digit groups of each proposed number, as overlapping proposals outside the base spans.
+
+    A part ends at a space, or at a slash if it holds neither; only a card number may end elsewhere.
+    """
+    value, start, end = F.col("p.value"), F.col("part.start").cast("int"), F.col("part.end").cast("int")
+    runs = proposals.where((F.col("p.kind") == "number") & value.rlike("[0-9][^0-9]+[0-9]")).select(
+        "_row", "run", "base", "p", _matches(value, "[0-9]++", "number").alias("groups"))
+    # Every group has a digit, so no part has more groups than digits.
+    reach = F.transform("groups", lambda first, i: F.transform(F.slice("groups", i + 1, F.lit(LONGEST)), lambda last: F.struct(
+        first["start"].alias("start"), last["end"].alias("end"))))
+    rows = runs.select("_row", "run", "base", "p", F.explode(F.flatten(reach)).alias("part"))
+    rows = rows.where(end - start < F.length(value)).select("_row", "run", "base", F.struct(
+        F.col("p.kind").alias("kind"), (F.col("p.start") + start).alias("start"), (F.col("p.start") + end).alias("end"),
+        F.substring(value, start + 1, end - start).alias("value"),
+        F.right(F.concat("p.before", F.substring(value, F.greatest(start - SURROUNDINGS, F.lit(0)) + 1, F.least(start, F.lit(SURROUNDINGS)))),
+                F.lit(SURROUNDINGS)).alias("before"),
+        F.left(F.concat(F.substring(value, end + 1, F.lit(SURROUNDINGS)), "p.after"), F.lit(SURROUNDINGS)).alias("after")).alias("p"))
+    before, after = F.col("p.before"), F.col("p.after")
+    torn = before.rlike(r"[0-9][().:-]+$") | after.rlike(r"^[().:-]+[0-9]") | (
+        (before.rlike("[0-9]/$") | after.rlike("^/[0-9]")) & value.rlike(r"[\x20/]"))
+    free = ~F.exists("base", lambda b: (b["start"] < F.col("p.end")) & (b["end"] > F.col("p.start")))
+    return rows.where(F.length(_digits(value)).between(SHORTEST, LONGEST) & free & ~value.rlike(DATE_OR_TIME) & (
+        ~torn | (value.rlike(CARD_FORM) & _valid_card(value))))
+
+
+def best_apart(judged: DataFrame) -> DataFrame:
+    """_row and `added`: of the overlapping proposals of one run the most probable, then the longest, that fit side by side."""
+    ranked = F.array_sort(F.collect_list(F.struct(
+        (-F.col("chance")).alias("chance"), (F.col("p.start") - F.col("p.end")).alias("length"), "p.kind", "p.start", "p.end")))
+    runs = judged.groupBy("_row", "p.kind", "run").agg(ranked.alias("ranked"))
+    none = F.array().cast("array<struct<kind:string,start:bigint,end:bigint>>")
+
+    def take(taken: Column, span: Column) -> Column:
+        overlaps = F.exists(taken, lambda t: (t["start"] < span["end"]) & (t["end"] > span["start"]))
+        return F.when(overlaps, taken).otherwise(F.array_append(taken, F.struct(
+            span["kind"].alias("kind"), span["start"].alias("start"), span["end"].alias("end"))))
+
+    # At most the proposals of one text come together.
+    return runs.select("_row", F.aggregate("ranked", none, take).alias("chosen")).groupBy("_row").agg(
+        F.flatten(F.collect_list("chosen")).alias("added"))
+
+
 def with_features(rows: DataFrame) -> DataFrame:
     """Form and surroundings of each proposal, and `known`: 1 or 0 where a strict test settles it, else null."""
     value, before = F.col("p.value"), F.lower(F.col("p.before"))
@@ -100,10 +148,11 @@ def with_features(rows: DataFrame) -> DataFrame:
         "dots": F.length(value) - F.length(F.replace(value, F.lit("."), F.lit(""))), "has_at": F.contains(value, F.lit("@")),
         "plus_before": before.rlike(r"\+$"), "named_before": before.rlike("phone|mobile|tel|fax|call|card|mail|contact|ssn|account"),
         "money_before": before.rlike(r"[$€£#]\s*$|order|item|page|isbn|year"), "word_after": F.col("p.after").rlike(r"^\p{L}"),
+        "valid_card": _valid_card(value),
     }
     overlaps = F.exists("base", lambda b: (b["start"] < F.col("p.end")) & (b["end"] > F.col("p.start")))
     refuted = (F.col("p.kind") == "number") & (
-        digits.between(13, 19) | value.rlike(r"^[0-9]+(?:\.[0-9]+){3}$") | value.rlike("^[12][0-9]{3}[-/][01]?[0-9][-/][0-3]?[0-9]"))
+        (digits.between(13, 19) & ~(value.rlike(CARD_FORM) & _valid_card(value))) | value.rlike(r"^[0-9]+(?:\.[0-9]+){3}$") | value.rlike("^[12][0-9]{3}[-/][01]?[0-9][-/][0-3]?[0-9]"))
     known = F.when(overlaps, 1.0).when(refuted, 0.0)
     return rows.withColumns({name: column.cast("double") for name, column in made.items()} | {"known": known})
 
@@ -141,15 +190,15 @@ def find(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     # Rows are found again by their tag, so the proposals must not be computed anew in other partitions.
     kept = propose(docs, text).withColumn("_row", F.monotonically_increasing_id()).checkpoint()
-    proposals = with_features(kept.select("_row", "base", F.explode("proposed").alias("p")))
+    runs = kept.select("_row", "base", F.explode("proposed").alias("p")).select("_row", F.col("p.start").alias("run"), "base", "p")
+    proposals = with_features(runs)
     fitted = fit(proposals)
     span = "array<struct<kind:string,start:bigint,end:bigint>>"
     if fitted is None:
         return kept.drop("_row", "proposed").withColumn("added", F.array().cast(span))
     model, threshold = fitted
-    open_ones = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(proposals.where(F.col("known").isNull()))
-    added = model.transform(open_ones).where(vector_to_array("probability")[1] >= threshold)
-    # At most the proposals of one text come together.
-    added = added.groupBy("_row").agg(F.collect_list(F.struct("p.kind", "p.start", "p.end")).alias("added"))
+    open_ones = proposals.union(with_features(parts(runs))).where(F.col("known").isNull())
+    judged = model.transform(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(open_ones))
+    added = best_apart(judged.withColumn("chance", vector_to_array("probability")[1]).where(F.col("chance") >= threshold))
     return kept.drop("proposed").join(added, "_row", "left").drop("_row").withColumn(
         "added", F.coalesce(F.col("added"), F.array()).cast(span))
