@@ -116,6 +116,12 @@ def test_numbers_side_by_side_are_found_one_by_one(spark):
     assert found.base == [] and sorted(pair[s.start:s.end] for s in found.added) == ["4111111111111111", "5500000000000004"]
 
 
+def test_a_table_of_one_text_is_judged_too(spark):
+    text = "my card 4111111111111111 5500000000000004 is new"
+    found = personal_data.find(_frame(spark, [text])).first()
+    assert sorted(text[s.start:s.end] for s in found.added) == ["4111111111111111", "5500000000000004"]
+
+
 def test_language_of_held_out_texts_and_of_texts_without_letters(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text", "lang")
     filters = language_id.fit(docs.where(~language_id.held_out()))

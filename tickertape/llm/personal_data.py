@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Possessive quantifiers and look-behinds keep matching linear in the text, however long a run is;
@@ -121,8 +121,9 @@ def parts(proposals: DataFrame) -> DataFrame:
 
 
 def best_apart(judged: DataFrame) -> DataFrame:
-    """_row and `added`: of the overlapping proposals of one run the most probable, then the longest, that fit side by side."""
-    ranked = F.array_sort(F.collect_list(F.struct(
+    """_row and `added`: of the overlapping proposals of one run those that fit side by side: valid cards first, then the most probable, then the longest."""
+    card = F.col("p.value").rlike(CARD_FORM) & _valid_card(F.col("p.value"))
+    ranked = F.array_sort(F.collect_list(F.struct((~card).alias("other"),
         (-F.col("chance")).alias("chance"), (F.col("p.start") - F.col("p.end")).alias("length"), "p.kind", "p.start", "p.end")))
     runs = judged.groupBy("_row", "p.kind", "run").agg(ranked.alias("ranked"))
     none = F.array().cast("array<struct<kind:string,start:bigint,end:bigint>>")
@@ -157,6 +158,22 @@ def with_features(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: column.cast("double") for name, column in made.items()} | {"known": known})
 
 
+def examples(spark: SparkSession, count: int = 600) -> DataFrame:
+    """Features of proposals in made-up sentences, the same in every run, that the strict tests settle."""
+    rows = spark.range(0, count, 1, 1).withColumn("number", F.format_string("4%014d", F.pmod(F.xxhash64("id"), F.lit(10**14))))
+    ends = F.array(*[F.lit(str(i)) for i in range(10)])
+    right = F.filter(ends, lambda end: F.call_function("luhn_check", F.concat("number", end)))[0]
+    wrong = F.filter(ends, lambda end: ~F.call_function("luhn_check", F.concat("number", end)))[0]
+    phone = F.regexp_replace("number", "^.{5}(.{3})(.{3})(.{4})$", "+1 $1 $2-$3")
+    kind = F.col("id") % 6
+    text = (F.when(kind == 0, F.concat(F.lit("please call "), phone, F.lit(" today")))
+            .when(kind == 1, F.concat(F.lit("my card "), "number", right, F.lit(" is new")))
+            .when(kind == 2, F.concat(F.lit("write to user"), "number", F.lit("@example.org soon")))
+            .when(kind == 3, F.concat(F.lit("seen "), phone, F.lit(" there")))
+            .otherwise(F.concat(F.when(kind == 4, "order ").otherwise("number "), "number", wrong, F.lit(" shipped"))))
+    return with_features(propose(rows.select(text.alias("text"))).select("base", F.explode("proposed").alias("p")))
+
+
 def fit(proposals: DataFrame, sample: int = 20_000, precision: float = 0.95) -> tuple[GBTClassificationModel, float] | None:
     """Boosted trees and the lowest probability at which `precision` of the settled proposals are personal data.
 
@@ -192,7 +209,8 @@ def find(docs: DataFrame, text: str = "text") -> DataFrame:
     kept = propose(docs, text).withColumn("_row", F.monotonically_increasing_id()).checkpoint()
     runs = kept.select("_row", "base", F.explode("proposed").alias("p")).select("_row", F.col("p.start").alias("run"), "base", "p")
     proposals = with_features(runs)
-    fitted = fit(proposals)
+    # With the examples, a table with few settled proposals of its own is judged as well.
+    fitted = fit(proposals.select("p", "known", *FEATURES).union(examples(docs.sparkSession).select("p", "known", *FEATURES)))
     span = "array<struct<kind:string,start:bigint,end:bigint>>"
     if fitted is None:
         return kept.drop("_row", "proposed").withColumn("added", F.array().cast(span))
