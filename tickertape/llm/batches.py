@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 from types import ModuleType
 from typing import Any
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
@@ -58,3 +59,21 @@ def append_columns(df: DataFrame, source: str, kernel: Callable[[pa.Array], dict
 def as_bytes(column: pa.Array) -> list[bytes | None]:
     """The UTF-8 bytes of every text of a batch."""
     return column.cast(pa.large_binary() if pa.types.is_large_string(column.type) else pa.binary()).to_pylist()
+
+
+def whole_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of a sorted partition again, cut only between groups."""
+    rest: list[pd.DataFrame] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        same = int((batch["group"] == batch["group"].iloc[-1]).sum())
+        if same < len(batch):
+            yield pd.concat([*rest, batch.iloc[:-same]], ignore_index=True)
+            rest = []
+        elif rest and rest[-1]["group"].iloc[-1] != batch["group"].iloc[-1]:
+            yield pd.concat(rest, ignore_index=True)
+            rest = []
+        rest.append(batch.iloc[len(batch) - same:])
+    if rest:
+        yield pd.concat(rest, ignore_index=True)

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertape.llm import (
-    language_id, mixing, neighbours, packing, personal_data, quality, secret_scan, sharding, similarity_join, spans,
+    language_id, mixing, neighbours, packing, personal_data, quality, secret_scan, sharding, simhash,
+    similarity_join, spans,
 )
 
 VOCABULARY = "word_bpe_49k.json"
@@ -102,3 +103,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of similar documents each document belongs to, and how many are similar to it."""
     return similarity_join.similar_documents(_documents(spark, data_dir, "doc_id", "text"))
+
+
+def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SimHash fingerprint of every document and the component of near duplicates it belongs to."""
+    return simhash.near_duplicates(_documents(spark, data_dir, "doc_id", "text"))

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertape.llm.batches import append_columns, as_bytes
+from tickertape.llm.batches import append_columns, as_bytes, whole_groups
 from tickertape.llm.components import connected_components
 from tickertape.llm.quality import window_hashes
 
@@ -98,24 +98,6 @@ def least_matches(step: int = STEP, threshold: float = THRESHOLD, tolerance: flo
     return found
 
 
-def _whole_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The rows of a sorted partition again, cut only between groups."""
-    rest: list[pd.DataFrame] = []
-    for batch in batches:
-        if not len(batch):
-            continue
-        same = int((batch["group"] == batch["group"].iloc[-1]).sum())
-        if same < len(batch):
-            yield pd.concat([*rest, batch.iloc[:-same]], ignore_index=True)
-            rest = []
-        elif rest and rest[-1]["group"].iloc[-1] != batch["group"].iloc[-1]:
-            yield pd.concat(rest, ignore_index=True)
-            rest = []
-        rest.append(batch.iloc[len(batch) - same:])
-    if rest:
-        yield pd.concat(rest, ignore_index=True)
-
-
 def _may_be_similar(signs: np.ndarray, left: np.ndarray, right: np.ndarray, limits: list[tuple[int, int]]) -> np.ndarray:
     """Which of the pairs go on after every step of the comparison."""
     alive, equal, done = np.arange(len(left)), np.zeros(len(left), np.int64), 0
@@ -130,7 +112,7 @@ def _tie_bands(batches: Iterator[pd.DataFrame], limits: list[tuple[int, int]]) -
 
     Texts at distance 1, 2, ... in the sorted rows are compared, unless they are tied already.
     """
-    for rows in _whole_groups(batches):
+    for rows in whole_groups(batches):
         group, key = rows["group"].to_numpy(), rows["key"].to_numpy()
         signs = np.frombuffer(b"".join(rows["sign"]), "<u2").reshape(len(rows), HASHES)
         tied, links = np.arange(len(rows)), []
@@ -177,7 +159,7 @@ def _compare_cluster(sets: list[np.ndarray], copies: np.ndarray, block: np.ndarr
 
 
 def _compare_clusters(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for rows in _whole_groups(batches):
+    for rows in whole_groups(batches):
         key, copies, block = (rows[name].to_numpy() for name in ("key", "copies", "block"))
         sets = [np.frombuffer(data, np.uint64) for data in rows["set"]]
         cuts = np.flatnonzero(np.diff(rows["group"].to_numpy(), prepend=rows["group"].iloc[0] - 1))
