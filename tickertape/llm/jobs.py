@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertape.llm import (
-    language_id, mixing, neighbours, packing, personal_data, quality, secret_scan, sharding, simhash,
-    similarity_join, spans,
+    language_id, mixing, neighbours, packing, personal_data, quality, ranked_search, secret_scan, sharding,
+    simhash, similarity_join, spans,
 )
 
 VOCABULARY = "word_bpe_49k.json"
@@ -108,3 +108,9 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SimHash fingerprint of every document and the component of near duplicates it belongs to."""
     return simhash.near_duplicates(_documents(spark, data_dir, "doc_id", "text"))
+
+
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by weighted terms."""
+    items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return ranked_search.rank_documents(items, _documents(spark, data_dir, "doc_id", "text"), k=10)
