@@ -29,7 +29,9 @@ _TERM_BYTES = bytes(ord(chr(c).lower()) if chr(c).isalnum() and c < 128 else c i
 
 # Cells of the matrices of queries × terms and of documents × terms that a task holds.
 CELLS = 4_000_000
-_FAN = 32
+_FAN = 8
+# Directions along which similar rows are brought together.
+_DIRECTIONS = 48
 # Partial rankings that one task merges before the last step.
 _MERGED = 200
 
@@ -83,8 +85,31 @@ def _holders(postings: DataFrame, width: int) -> np.ndarray:
     return held
 
 
+def side_by_side(rows: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """An order in which rows that share heavy terms are neighbours: halved again and again between two unlike rows."""
+    random = np.random.default_rng(7).standard_normal((rows.shape[1], _DIRECTIONS)).astype(np.float32)
+    spots = (rows > 0).astype(np.float32) @ (random * weight[:, None].astype(np.float32))
+    spots /= np.maximum(np.linalg.norm(spots, axis=1, keepdims=True), 1e-9)
+    done, todo = [], [np.arange(len(rows))]
+    while todo:
+        part = todo.pop()
+        if len(part) <= _FAN:
+            done.append(part)
+            continue
+        own = spots[part]
+        one = own[np.argmin(own @ own[0])]
+        other = own[np.argmin(own @ one)]
+        part = part[np.argsort(own @ (one - other), kind="stable")]
+        # Whole nodes on either side.
+        half = _FAN
+        while 2 * half < len(part):
+            half *= 2
+        todo += [part[half:], part[:half]]
+    return np.concatenate(done)
+
+
 def tree(rows: np.ndarray) -> list[np.ndarray]:
-    """The rows, then the coordinate maxima of every 32 nodes of the level before, up to one root."""
+    """The rows, then the coordinate maxima of every 8 nodes of the level before, up to one root."""
     levels = [rows]
     while len(levels[-1]) > 1 or len(levels) == 1:
         levels.append(np.maximum.reduceat(levels[-1], np.arange(0, len(levels[-1]), _FAN), axis=0))
@@ -95,8 +120,8 @@ class Search:
     """The k best documents of every query among those seen so far."""
 
     def __init__(self, weights: np.ndarray, k: int):
-        # Queries with the same heaviest term are neighbours, so that their maxima stay close to them.
-        self.order = np.argsort(weights.argmax(axis=1), kind="stable")
+        self.heaviest = weights.max(axis=0)
+        self.order = side_by_side(weights, self.heaviest)
         self.queries = tree(weights[self.order])
         self.scores = np.zeros((len(weights), k), np.int64)
         self.ids = np.zeros((len(weights), k), np.int64)
@@ -109,22 +134,23 @@ class Search:
             self.weakest.append(np.minimum.reduceat(self.weakest[-1], np.arange(0, len(self.weakest[-1]), _FAN)))
 
     def see(self, ids: np.ndarray, rows: np.ndarray) -> None:
-        order = np.argsort((rows * self.queries[-1]).argmax(axis=1), kind="stable")
+        order = side_by_side(rows, self.heaviest)
         docs = tree(rows[order])
         self._visit(docs, ids[order], len(docs) - 1, 0, len(self.queries) - 1, np.zeros(1, np.int64))
 
     def _visit(self, docs: list[np.ndarray], ids: np.ndarray, level: int, node: int, height: int, nodes: np.ndarray) -> None:
         """Compares what lies below a node of the documents with what lies below `nodes` of the queries."""
         first = node * _FAN
-        below = docs[level - 1][first:first + _FAN]
+        # Terms that no document below the node holds add nothing.
+        held = np.flatnonzero(docs[level][node])
         # Both trees are followed down together; single documents meet single queries.
         while height and (height >= level or level == 1):
             height -= 1
             nodes = (nodes[:, None] * _FAN + np.arange(_FAN)).ravel()
             nodes = nodes[nodes < len(self.queries[height])]
-            if height:
-                nodes = nodes[self.queries[height][nodes] @ docs[level][node] >= self.weakest[height][nodes]]
-        bounds = self.queries[height][nodes] @ below.T
+            bounds = self.queries[height][np.ix_(nodes, held)] @ docs[level][node, held]
+            nodes = nodes[bounds >= self.weakest[height][nodes]]
+        bounds = self.queries[height][np.ix_(nodes, held)] @ docs[level - 1][first:first + _FAN, held].T
         if level == 1:
             self._offer(nodes, ids[first:first + _FAN], bounds)
             return
