@@ -72,6 +72,16 @@ def test_document_ids_sort_by_write(spark):
     assert ids["a"] < ids["b"] and all(len(i) == 24 for i in ids.values()) and min(ids.values()) > "69a2ffff"
 
 
+def test_ids_of_a_message_with_thousands_of_elements_are_unique_and_in_order(spark):
+    assets = ",".join(f'{{"id":"{i}"}}' for i in range(5000))
+    rows = [(p, o, f'{{"data":[{assets}],"timestamp":0}}') for p, o in ((0, 7), (1, 7), (0, 8))]
+    messages = spark.createDataFrame(rows, "partition int, offset long, value string").withColumn("topic", F.lit("t"))
+    docs = [maintenance.refine_documents(messages, "x", "2026-02-03", write=write).orderBy("_id").collect() for write in (0, 0, 1)]
+    assert [int(r.id) for r in docs[0]] == list(range(5000)) * 3
+    assert len({r["_id"] for r in docs[0]}) == 15_000 and docs[0] == docs[1]
+    assert docs[0][-1]["_id"] < docs[2][0]["_id"] and {len(r["_id"]) for r in docs[2]} == {24}
+
+
 def test_dashboard_view_and_rejected_requests_are_written(spark, tiny_dir, monkeypatch):
     made = []
     monkeypatch.setattr(catalog, "new_location", lambda s, name: made.append(new_location(s, name)) or made[-1])

@@ -18,8 +18,8 @@ _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its lower
 
 
 def number_rows(df: DataFrame, order: list[Column], name: str = "position",
-                groups: list[str] | None = None) -> DataFrame:
-    """Adds `name`, the 1-based place of each row in `order` (a total order within each group).
+                groups: list[str] | None = None, kind: str = "int") -> DataFrame:
+    """Adds `name` (of type `kind`), the 1-based place of each row in `order` (a total order within each group).
 
     With `groups`, numbering restarts for every group (whose values must not be null).
     Rows of a group are contiguous after the sort; a group spread over several partitions
@@ -41,7 +41,7 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "position",
         offsets = F.broadcast(offsets)
     return (
         tagged.join(offsets, ["_part", *groups])
-        .withColumn(name, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local") - F.col("_first") + 1).cast("int"))
+        .withColumn(name, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local") - F.col("_first") + 1).cast(kind))
         .drop("_row_tag", "_part", "_local", "_offset", "_first")
     )
 

@@ -19,7 +19,7 @@ from tickertape.operators import history as hist
 from tickertape.operators import holdings as hold
 from tickertape.operators import refine as ref
 from tickertape.operators import consistency, series, summary, topic_audit
-from tickertape.plans import dashboard, maintenance
+from tickertape.plans import dashboard, maintenance, market_state
 from tickertape.schema import REFINED_SCHEMA
 from tickertape.session import new_location
 from tickertape.sources import history_store as store
@@ -356,6 +356,14 @@ def document_store_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read_layered(spark, _history(spark, data_dir), appended, keep_storage_id=True)
 
 
+def refresh_market_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole flow in one job: publish landed lines, refine the topic, extend the history, renew each asset's state."""
+    root = new_location(spark, "market-state")
+    market_state.refresh(_history(spark, data_dir), tables.feed_messages(spark, data_dir), tables.response_lines(spark, data_dir),
+                         root, ACTOR, STARTED_AT)
+    return market_state.read_state(spark, root)
+
+
 # -- streaming ---------------------------------------------------------------------------
 
 def _topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -133,13 +133,9 @@ def object_ids(*parts) -> F.Column:
     return F.concat(seconds, origin)
 
 
-def ordered_object_ids(written_at, partition, offset, element) -> F.Column:
-    """24-hex document ids that sort by write: 8 hex of the write time, then offset, partition and element.
-
-    A later offset gives a greater id, and a retried write the same one.  Room: offsets to 2^40,
-    partitions and elements of a message to 4095.
-    """
-    parts = [(F.unix_seconds(written_at), 8), (offset, 10), (partition, 3), (element, 3)]
+def numbered_object_ids(written_at, write, place) -> F.Column:
+    """24-hex document ids that sort by write: 8 hex of the write time, 6 of the write's number, 10 of the row's place in it."""
+    parts = [(F.unix_seconds(written_at), 8), (write, 6), (place, 10)]
     return F.concat(*[F.lpad(F.lower(F.hex(part.cast("long"))), width, "0") for part, width in parts])
 
 
