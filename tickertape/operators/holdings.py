@@ -8,7 +8,7 @@ a sort-merge join whose skewed partitions (a hot symbol) it splits.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertape.functions.casts import utc_day
@@ -96,3 +96,31 @@ def holdings_unmatched_symbols(holdings: DataFrame, history: DataFrame) -> DataF
     return matched.groupBy("symbol", "holdings").agg(
         F.array_sort(F.collect_set("_candidate")).alias("candidates")
     ).select("symbol", "holdings", "candidates")
+
+
+def holdings_gain_since_update(holdings: DataFrame, history: DataFrame) -> DataFrame:
+    """Every distinct holding with its symbol's price when it was updated, the newest price, and the gain between them.
+
+    An as-of join: the symbol's prices of the update's hour come as a short list, the price
+    before that hour with it.  Holdings meet them on symbol and hour, so a join splits a hot
+    symbol, and windows hold one row for each hour only.
+    """
+    hour = lambda at: F.floor(F.unix_seconds(at) / 3600)
+    rows = history.where(F.col("symbol").isNotNull() & F.col("timestamp").isNotNull())
+    prices = rows.groupBy("symbol", "timestamp").agg(F.min_by("priceUsd", newest_first()).cast("double").alias("price"))
+    quoted = prices.groupBy("symbol", hour(F.col("timestamp")).alias("hour")).agg(
+        F.array_sort(F.collect_list(F.struct("timestamp", "price"))).alias("quotes"))
+    held = distinct_holdings(holdings).withColumn("hour", hour(F.col("updated_at")))
+    asked = held.where(F.col("symbol").isNotNull()).select("symbol", "hour").distinct()
+
+    by_hour = Window.partitionBy("symbol").orderBy("hour")
+    close = F.element_at("quotes", -1)["price"]
+    known = asked.join(quoted, ["symbol", "hour"], "full").select(
+        "symbol", "hour", "quotes",
+        F.last(close, ignorenulls=True).over(by_hour.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
+        F.last(close, ignorenulls=True).over(by_hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("price_now"))
+    upto = F.filter("quotes", lambda quote: quote["timestamp"] <= F.col("updated_at"))
+    return held.join(known, ["symbol", "hour"], "left").withColumn(
+        "price_then", F.coalesce(F.try_element_at(upto, F.lit(-1))["price"], "before")
+    ).select("holding_id", "account_id", "symbol", "quantity", "updated_at", "price_then", "price_now",
+             convert_to_usd(F.col("quantity"), F.col("price_now") - F.col("price_then")).alias("gain_usd"))

@@ -97,3 +97,34 @@ def forward_filled_price_series(history: DataFrame, symbols, start=None, end=Non
         "timestamp", "symbol", F.col("_cell.price_usd").alias("price_usd"),
         (F.col("_cell._src") < F.col("timestamp")).alias("filled"),
     )
+
+
+def price_series_gaps_by_symbol(history: DataFrame) -> DataFrame:
+    """Per symbol and UTC day, the longest unbroken series of stored instants at which the symbol has no price.
+
+    An instant knows its place in its day and its neighbours, so a hole follows from the two
+    cells around it.  Instants without a cell are never written out.
+    """
+    stored = history.where(F.col("timestamp").isNotNull()).withColumn("day", utc_day(F.col("timestamp")))
+    in_day = Window.partitionBy("day").orderBy("timestamp")
+    grid = stored.select("day", "timestamp").distinct().select(
+        "day", "timestamp", F.row_number().over(in_day).cast("long").alias("place"),
+        F.lag("timestamp").over(in_day).alias("earlier"), F.lead("timestamp").over(in_day).alias("later"))
+    days = grid.groupBy("day").agg(F.min("timestamp").alias("opens"), F.max("timestamp").alias("closes"), F.count(F.lit(1)).alias("size"))
+
+    cells = stored.where(F.col("symbol").isNotNull()).select("symbol", "day", "timestamp").distinct()
+    by_time = Window.partitionBy("symbol", "day").orderBy("timestamp")
+    placed = cells.join(grid, ["day", "timestamp"]).join(days, "day").withColumns({
+        "next": F.lead(F.struct("place", "earlier")).over(by_time), "first": F.row_number().over(by_time) == 1})
+    hole = lambda start, end, instants: F.struct(start.alias("hole_start"), end.alias("hole_end"), instants.cast("long").alias("instants"))
+    after = hole(F.col("later"), F.coalesce("next.earlier", "closes"), F.coalesce(F.col("next.place") - 1, F.col("size")) - F.col("place"))
+    before = hole(F.col("opens"), F.col("earlier"), F.when(F.col("first"), F.col("place") - 1).otherwise(0))
+    inside = placed.select("symbol", "day", F.explode(F.array(before, after)).alias("hole")).where("hole.instants > 0").select(
+        "symbol", "day", "hole.*")
+
+    every_day = days.agg(F.collect_set("day")).scalar()
+    absent = cells.groupBy("symbol").agg(F.collect_set("day").alias("quoted")).select(
+        "symbol", F.explode(F.array_except(every_day, F.col("quoted"))).alias("day"))
+    whole = absent.join(days, "day").select("symbol", "day", F.col("opens").alias("hole_start"), F.col("closes").alias("hole_end"),
+                                            F.col("size").alias("instants"))
+    return inside.union(whole)

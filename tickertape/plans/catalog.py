@@ -18,13 +18,14 @@ from tickertape.functions.ordering import rank_nulls_last, text_nulls_last
 from tickertape.operators import history as hist
 from tickertape.operators import holdings as hold
 from tickertape.operators import refine as ref
-from tickertape.operators import consistency, series, summary, topic_audit
+from tickertape.operators import consistency, quotes, risk, series, summary, topic_audit
 from tickertape.plans import dashboard, maintenance, market_state
 from tickertape.schema import REFINED_SCHEMA
 from tickertape.session import new_location
 from tickertape.sources import history_store as store
 from tickertape.sources import responses, tables, topic
 from tickertape.streaming import jobs as streams
+from tickertape.streaming import price_alerts
 
 ACTOR = "tester@host"
 STARTED_AT = "2024-02-01 00:00:00"
@@ -240,6 +241,31 @@ def rank_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return consistency.rank_consistency_check(_history(spark, data_dir))
 
 
+def volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshots with more than twice the asset's median volume of the seven days before."""
+    return quotes.volume_spikes(_history(spark, data_dir), 2.0, 7)
+
+
+def stale_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feeds that repeat an asset's price and volume over three or more snapshots."""
+    return quotes.stale_quotes(_history(spark, data_dir), tables.venue_quotes(spark, data_dir), 3)
+
+
+def price_series_gaps_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol and day, the stored instants at which it has no price: the holes of its chart."""
+    return series.price_series_gaps_by_symbol(_history(spark, data_dir))
+
+
+def asset_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return, volatility and deepest fall of every asset over its daily closes."""
+    return risk.asset_risk_report(_history(spark, data_dir))
+
+
+def market_index_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The market's daily return, weighted by capitalisation, and an index chained from it."""
+    return risk.market_index_daily(_history(spark, data_dir))
+
+
 # -- requests and holdings ---------------------------------------------------------------
 
 def asset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -270,6 +296,11 @@ def portfolio_value_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return hold.portfolio_value_daily(tables.holdings(spark, data_dir), _history(spark, data_dir))
 
 
+def holdings_gain_since_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every holding gained or lost in US dollars since it was last updated."""
+    return hold.holdings_gain_since_update(tables.holdings(spark, data_dir), _history(spark, data_dir))
+
+
 def holdings_unmatched_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holding symbols with no exact stored symbol, with loose matches."""
     return hold.holdings_unmatched_symbols(tables.holdings(spark, data_dir), _history(spark, data_dir))
@@ -416,3 +447,10 @@ def stream_snapshot_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                                          ACTOR, STARTED_AT):
         streams.run(query)
     return streams.read_snapshot_counts(spark, f"{where}/table")
+
+
+def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts on price moves of over 10% between neighbouring snapshots, corrected when late messages arrive."""
+    where = new_location(spark, "stream-alerts")
+    streams.run(price_alerts.price_alerts(_topic_stream(spark, data_dir), f"{where}/table", f"{where}/checkpoint", ACTOR, STARTED_AT))
+    return price_alerts.read_price_alerts(spark, f"{where}/table")

@@ -87,6 +87,15 @@ HOLDINGS_SCHEMA = T.StructType([
     T.StructField("updated_at", T.TimestampType(), True),
 ])
 
+VENUE_QUOTE_SCHEMA = T.StructType([
+    T.StructField("quote_id", T.LongType(), True),
+    T.StructField("venue", T.StringType(), True),
+    T.StructField("id", T.StringType(), True),
+    T.StructField("priceUsd", MEASURE_TYPE, True),
+    T.StructField("volumeUsd24Hr", MEASURE_TYPE, True),
+    T.StructField("timestamp", T.TimestampType(), True),
+])
+
 SUMMARY_REQUEST_SCHEMA = T.StructType([
     T.StructField("request_id", T.LongType(), True),
     T.StructField("symbol", T.StringType(), True),

@@ -10,6 +10,7 @@ from tickertape.schema import (
     RESPONSE_LINE_SCHEMA,
     SUMMARY_REQUEST_SCHEMA,
     TOPIC_SCHEMA,
+    VENUE_QUOTE_SCHEMA,
 )
 
 SCHEMAS = {
@@ -18,6 +19,7 @@ SCHEMAS = {
     "response_lines": RESPONSE_LINE_SCHEMA,
     "holdings": HOLDINGS_SCHEMA,
     "summary_requests": SUMMARY_REQUEST_SCHEMA,
+    "venue_quotes": VENUE_QUOTE_SCHEMA,
 }
 
 
@@ -57,3 +59,7 @@ def holdings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "summary_requests")
+
+
+def venue_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "venue_quotes")
