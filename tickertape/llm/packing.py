@@ -42,8 +42,8 @@ def pieces(docs: DataFrame, tokenizer: str, text: str = "text", capacity: int =
     def kernel(texts: pa.Array) -> dict:
         encoder = once_per_worker(f"encoder {tokenizer}", lambda: WordEncoder(tokenizer))
         rows, totals = [], []
-        for data in as_bytes(texts):
-            ids = encoder.encode(data or b"") + end
+        for ids in encoder.encode(data or b"" for data in as_bytes(texts)):
+            ids += end
             totals.append(len(ids) // _ID_BYTES)
             rows.append([{"start": at // _ID_BYTES, "length": len(part := ids[at:at + step]) // _ID_BYTES,
                           "ids_crc32": zlib.crc32(part)} for at in range(0, len(ids), step)])

@@ -7,14 +7,22 @@ words in a row.  Most words of a corpus repeat; each is encoded once in a worker
 from __future__ import annotations
 
 import os
+import re
 import unicodedata
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 
 END_OF_TEXT = 2
 _ID_BYTES = 4
-# Words kept in a worker: about 250 bytes each.
-_KEPT_WORDS = 300_000
+# Words kept in a worker, about 200 bytes each: as many new ones, and those that were in use when the last as many filled up.
+_KEPT_WORDS = 250_000
+# Texts whose new words are learned together.
+_HELD_BYTES = 1_000_000
+# New words that are encoded as one text.
+_TOGETHER = 200
+_ASCII_PARTS = re.compile(rb"[a-z]+|[0-9]|[^a-z0-9]+")
 
 
 class WordEncoder:
@@ -25,44 +33,64 @@ class WordEncoder:
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.full = Tokenizer.from_file(path)
-        # For words that are lower-case letters already, splitting and normalising would change nothing.
+        # For words that need no change, splitting at spaces is enough once they are cut in parts.  Many go in
+        # one text, as the last token of each is marked as such.
         self.plain = Tokenizer(self.full.model)
-        self.plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.plain.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        vocabulary = self.full.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[number for token, number in vocabulary.items() if token.endswith("</w>")]] = True
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
-    def encode(self, data: bytes) -> bytes:
-        """The ids as little-endian unsigned 32-bit numbers."""
-        # ASCII letters are lowered first, as the vocabulary does, unless that could make a special token.
-        words = (data if b"<|" in data else data.lower()).split()
-        missing = set(words).difference(self.known)
-        if missing:
-            if len(self.known) > _KEPT_WORDS:
-                self.known.clear()
-                missing = set(words)
-            self._learn(missing)
-        return b"".join(map(self.known.__getitem__, words))
+    def encode(self, texts: Iterable[bytes]) -> Iterator[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit numbers."""
+        held, size = [], 0
+        for data in texts:
+            # ASCII letters are lowered first, as the vocabulary does, unless that could make a special token.
+            held.append((data if b"<|" in data else data.lower()).split())
+            size += len(data)
+            if size > _HELD_BYTES:
+                yield from self._encode_words(held)
+                held, size = [], 0
+        yield from self._encode_words(held)
+
+    def _encode_words(self, texts: list[list[bytes]]) -> Iterator[bytes]:
+        if len(self.known) > _KEPT_WORDS:
+            self.older, self.known = self.known, {}
+        missing = set(chain.from_iterable(texts)).difference(self.known)
+        again = {word: self.older[word] for word in missing if word in self.older}
+        self.known.update(again)
+        self._learn(missing.difference(again))
+        return (b"".join(map(self.known.__getitem__, words)) for words in texts)
 
     def _learn(self, words: set[bytes]) -> None:
-        stems, others = {}, []
-        for word in words:
-            text = word.decode()
-            # A comma or full stop after letters is a word of its own for the vocabulary.
-            stem = text[:-1] if text[-1] in ",." else text
-            if stem.isalpha() and max(stem) < " " and stem == stem.lower() and unicodedata.is_normalized("NFC", stem):
-                stems.setdefault(stem, []).append((word, text[len(stem):]))
-            else:
-                others.append(word)
-        unseen = [stem for stem in stems if stem.encode() not in self.known]
-        for stem, ids in zip(unseen, self._ids(self.plain, unseen), strict=True):
-            self.known[stem.encode()] = ids
-        marks = dict(zip(",.", self._ids(self.full, [",", "."]), strict=True)) | {"": b""}
-        for stem, forms in stems.items():
-            for word, mark in forms:
-                self.known[word] = self.known[stem.encode()] + marks[mark]
-        for word, ids in zip(others, self._ids(self.full, [word.decode() for word in others]), strict=True):
-            self.known[word] = ids
+        parts = {word: _parts(word) for word in words}
+        new = list({part for found in parts.values() for part in found if part not in self.known})
+        if new:
+            texts = [b" ".join(new[at:at + _TOGETHER]).decode() for at in range(0, len(new), _TOGETHER)]
+            found = self.plain.encode_batch_fast(texts, add_special_tokens=False)
+            ids = np.concatenate([np.array(encoding.ids, "<u4") for encoding in found])
+            ends = (_ID_BYTES * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
+            data = ids.tobytes()
+            self.known.update(zip(new, (data[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)), strict=True))
+        for word, found in parts.items():
+            if len(found) > 1:
+                self.known[word] = b"".join(map(self.known.__getitem__, found))
+        others = [word for word, found in parts.items() if not found]
+        found = self.full.encode_batch_fast([word.decode() for word in others], add_special_tokens=False) if others else []
+        self.known.update(zip(others, (np.array(encoding.ids, "<u4").tobytes() for encoding in found), strict=True))
+
 
-    @staticmethod
-    def _ids(tokenizer, texts: list[str]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast(texts, add_special_tokens=False) if texts else []
-        return [np.array(encoding.ids, "<u4").tobytes() for encoding in found]
+def _parts(word: bytes) -> list[bytes]:
+    """The runs of letters, digits and runs of other characters in which the vocabulary takes a word; none if it may change the word."""
+    if word.isascii():
+        if word.isalpha() and word.islower():
+            return [word]
+        return [] if b"'" in word or b"<|" in word or word != word.lower() else _ASCII_PARTS.findall(word)
+    text = word.decode()
+    stem = text[:-1] if text[-1] in ",." else text
+    if stem.isalpha() and max(stem) < "\u2000" and stem == stem.lower() and unicodedata.is_normalized("NFC", stem):
+        return [word] if stem is text else [stem.encode(), word[-1:]]
+    return []
