@@ -44,6 +44,13 @@ def longest_first(sizes: np.ndarray, left: np.ndarray, capacity: int) -> np.ndar
     return pattern
 
 
+def _exchange(inverse: np.ndarray, change: np.ndarray, leaves: int) -> None:
+    """Updates the inverse of a matrix for a new column at `leaves`; `change` is the inverse times that column."""
+    row = inverse[leaves] / change[leaves]
+    inverse -= np.outer(change, row)
+    inverse[leaves] = row
+
+
 def relaxed_patterns(sizes: np.ndarray, counts: np.ndarray, capacity: int, gap: float = 2e-3) -> tuple[np.ndarray, np.ndarray]:
     """Patterns (one a column) and how often to use each, in fractions, to place exactly `counts` pieces.
 
@@ -51,21 +58,22 @@ def relaxed_patterns(sizes: np.ndarray, counts: np.ndarray, capacity: int, gap:
     number of sequences is proven to be within `gap` of the least possible.
     """
     patterns = np.diag(capacity // sizes).astype(float)
+    inverse = np.diag(1 / np.diag(patterns))
     used, left = np.zeros(len(sizes)), counts.astype(float)
     while (left > 1e-9).any():
         pattern = longest_first(sizes, np.where(left > 1e-9, left, 0), capacity)
         times = np.where(pattern > 0, left / np.maximum(pattern, 1), np.inf)
         ends = int(np.argmin(times))
         patterns[:, ends], used[ends] = pattern, times[ends]
+        _exchange(inverse, (inverse * pattern).sum(axis=1), ends)
         left = np.maximum(left - pattern * times[ends], 0)
         left[ends] = 0
-    inverse = np.linalg.inv(patterns)
     least = sizes @ counts / capacity
     while used.sum() > (1 + gap) * least:
         prices = inverse.sum(axis=0)
         value, pattern = best_pattern(sizes, prices, capacity)
         least = max(least, used.sum() / value)
-        change = inverse @ pattern
+        change = (inverse * pattern).sum(axis=1)
         ratio = np.where(change > 1e-9, used / np.where(change > 1e-9, change, 1), np.inf)
         leaves = int(np.argmin(ratio))
         if value <= 1 + 1e-9 or not np.isfinite(ratio[leaves]):
@@ -73,9 +81,7 @@ def relaxed_patterns(sizes: np.ndarray, counts: np.ndarray, capacity: int, gap:
         used = np.maximum(used - ratio[leaves] * change, 0)
         used[leaves] = ratio[leaves]
         patterns[:, leaves] = pattern
-        row = inverse[leaves] / change[leaves]
-        inverse -= np.outer(change, row)
-        inverse[leaves] = row
+        _exchange(inverse, change, leaves)
     return patterns.astype(np.int64), used
 
 
