@@ -1,9 +1,9 @@
-"""Document quality: repetition and symbol rules, made stricter for hosts that often fail them.
+"""Document quality: repetition and symbol rules, stricter the more often a host fails them.
 
 Every document is measured over its whole text.  A host's failure rate is shrunk towards
 the rate of all hosts with a beta prior fitted to the hosts themselves, so that a host with
-three documents is not condemned by one of them.  The verdict goes back to the documents as
-a stricter limit: a document without symbols or repeated lines stays, whatever its host.
+three documents is not condemned by one of them.  The rate goes back to the documents as
+stricter or looser limits: one without symbols or repeated lines stays, whatever its host.
 """
 
 from __future__ import annotations
@@ -78,15 +78,16 @@ def base_failed():
     return (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
 
 
-def breaks_limits(strict: bool = False):
-    """More than one symbol for ten words, or three and over 30% of lines repeated; strict hosts get half the shares."""
-    share = 2 if strict else 1
-    return ((10 * share * F.col("n_symbols") > F.col("n_words"))
-            | ((F.col("n_dup_lines") >= 3) & (10 * share * F.col("n_dup_lines") > 3 * F.col("n_lines"))))
+def breaks_limits(strictness=1.0):
+    """More than one symbol for ten words, or three and over 30% of lines repeated; both shares are divided by `strictness`."""
+    return ((10 * strictness * F.col("n_symbols") > F.col("n_words"))
+            | ((F.col("n_dup_lines") >= 3) & (10 * strictness * F.col("n_dup_lines") > 3 * F.col("n_lines"))))
 
 
 def host_rates(measured: DataFrame, host: str = "source") -> DataFrame:
-    """Per host, its documents and its failure rate shrunk by an empirical beta prior.
+    """Per host, its documents, its failure rate shrunk by an empirical beta prior, and how strict its limits are.
+
+    Strictness is the shrunk rate over the mean rate of all hosts, from a half to two.
 
     The prior's mean and strength come from the mean and variance of the hosts' own rates
     (method of moments).  Documents without a host form one host of their own.
@@ -102,17 +103,14 @@ def host_rates(measured: DataFrame, host: str = "source") -> DataFrame:
     spread = max((moments["spread"] or 0.0) - mean * (1 - mean) * (moments["noise"] or 0.0), 1e-6)
     strength = max(mean * (1 - mean) / spread - 1, 2.0)
     shrunk = (F.col("host_failed") + F.lit(mean * strength)) / (F.col("host_docs") + F.lit(strength))
-    return hosts.withColumn("host_rate", shrunk)
-
+    strictness = F.least(F.lit(2.0), F.greatest(F.lit(0.5), shrunk / mean)) if mean else F.lit(1.0)
+    return hosts.withColumns({"host_rate": shrunk, "strictness": strictness})
 
-def judge(measured: DataFrame, rates: DataFrame, host: str = "source", strict_from: float = 0.5) -> DataFrame:
-    """`measured` with base_failed, host_rate and kept.
 
-    Hosts whose shrunk failure rate is `strict_from` or more get the strict limits.
-    """
-    verdicts = rates.select(F.col(host).alias("_host"), "host_rate")
+def judge(measured: DataFrame, rates: DataFrame, host: str = "source") -> DataFrame:
+    """`measured` with base_failed, host_rate and kept: the worse a document's host, the less it may repeat itself or hold symbols."""
+    verdicts = rates.select(F.col(host).alias("_host"), "host_rate", F.col("strictness").alias("_strictness"))
     measured = measured.drop("host_rate", "base_failed", "kept")
-    joined = measured.join(verdicts, F.col(host).eqNullSafe(F.col("_host")), "left").drop("_host")
-    bad_host = F.coalesce(F.col("host_rate") >= strict_from, F.lit(False))
-    broken = F.when(bad_host, breaks_limits(strict=True)).otherwise(breaks_limits())
-    return joined.withColumns({"base_failed": base_failed(), "kept": ~(base_failed() | broken)})
+    joined = measured.join(verdicts, F.col(host).eqNullSafe(F.col("_host")), "left")
+    broken = breaks_limits(F.coalesce("_strictness", F.lit(1.0)))
+    return joined.withColumns({"base_failed": base_failed(), "kept": ~(base_failed() | broken)}).drop("_host", "_strictness")

@@ -17,7 +17,7 @@ import numpy as np
 END_OF_TEXT = 2
 _ID_BYTES = 4
 # Words kept in a worker, about 200 bytes each: as many new ones, and those that were in use when the last as many filled up.
-_KEPT_WORDS = 250_000
+_KEPT_WORDS = 150_000
 # Texts whose new words are learned together.
 _HELD_BYTES = 1_000_000
 # New words that are encoded as one text.
