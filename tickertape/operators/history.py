@@ -351,3 +351,43 @@ def approx_price_quantiles(history: DataFrame, accuracy: int = 1000) -> DataFram
     return history.where(F.col("symbol").isNotNull()).groupBy("symbol").agg(
         F.count(F.lit(1)).alias("rows"), q.alias("q")
     ).select("symbol", "rows", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
+
+
+_LATEST = ["symbol", "name", "rank", "supply", "marketCapUsd", "volumeUsd24Hr"]
+
+
+def merge_periods(rows: DataFrame, resolution, period_start) -> DataFrame:
+    """Downsampled rows merged into longer periods, given as columns of `resolution` and `period_start`.
+
+    Merging in several steps (hours, then days) gives the same rows as merging at once.
+    """
+    at = F.col("period_start")
+    priced = F.when(F.col("open_usd").isNotNull(), at)
+    merged = rows.groupBy("id", period_start.alias("_start"), resolution.alias("resolution")).agg(
+        F.sum("snapshots").alias("snapshots"), F.min_by("open_usd", priced).alias("open_usd"), F.max_by("close_usd", priced).alias("close_usd"),
+        F.min("low_usd").alias("low_usd"), F.max("high_usd").alias("high_usd"), F.max_by(F.struct(*_LATEST), at).alias("_last"))
+    return merged.select("id", F.col("_start").alias("period_start"), "resolution", "snapshots",
+                         "open_usd", "close_usd", "low_usd", "high_usd", "_last.*")
+
+
+def start_of(seconds: int, at) -> F.Column:
+    """The start of the UTC period of `seconds` that holds an instant."""
+    return F.timestamp_seconds(F.floor(F.unix_micros(at) / (seconds * 1_000_000)) * seconds)
+
+
+def downsample_history(history: DataFrame, whole_days: int = 7, hourly_days: int = 14) -> DataFrame:
+    """The newest `whole_days` as they are, the `hourly_days` before as one row per asset and hour, older ones per day.
+
+    Prices of 0 stand for missing ones and are left out.  Rows without id or timestamp are left out.
+    """
+    unique = one_per_key(history.where(F.col("id").isNotNull() & F.col("timestamp").isNotNull()), ["id", "timestamp"],
+                         ["_id", "id", "timestamp", "priceUsd", *_LATEST])
+    price = F.when(F.col("priceUsd") > 0, F.col("priceUsd"))
+    rows = unique.select("id", F.col("timestamp").alias("period_start"), F.lit(1).cast("long").alias("snapshots"),
+                         *[price.alias(name) for name in ("open_usd", "close_usd", "low_usd", "high_usd")], *_LATEST)
+    newest = utc_day(newest_instant(history.where(F.col("id").isNotNull())).scalar())
+    at = F.col("period_start")
+    age = F.datediff(newest, utc_day(at))
+    whole, hourly = age < whole_days, age < whole_days + hourly_days
+    return merge_periods(rows, F.when(whole, "snapshot").when(hourly, "hour").otherwise("day"),
+                         F.when(whole, at).when(hourly, start_of(3600, at)).otherwise(start_of(86400, at)))

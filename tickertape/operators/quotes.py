@@ -1,6 +1,6 @@
-"""Suspicious quotes: volumes far above an asset's usual one, and feeds that stand still.
+"""Quotes over time: unusual volumes, feeds that stand still, and one price from many venues.
 
-Both look at an asset's rows in time order.  Time is cut into buckets, so that an asset with a
+All look at an asset's rows in time order.  Time is cut into buckets, so that an asset with a
 long history is spread over many tasks, and what reaches over a bucket's edge is put together.
 """
 
@@ -99,3 +99,40 @@ def stale_quotes(history: DataFrame, quotes: DataFrame, min_snapshots: int = 3)
     columns = [*feed, "first_timestamp", "last_timestamp", "snapshots", "v"]
     return joined.select(columns).union(runs.where(~edge).select(columns)).where(F.col("snapshots") >= min_snapshots).select(
         *columns[:-1], F.col("v.priceUsd").alias("price_usd"), F.col("v.volumeUsd24Hr").alias("volume_usd_24hr"))
+
+
+def consolidated_venue_prices(history: DataFrame, quotes: DataFrame, max_age_hours: int = 24) -> DataFrame:
+    """One price per asset and poll: the mean of all venues' newest quotes, weighted by volume, beside the listed price.
+
+    A quote counts for `max_age_hours`, so a venue that missed a poll keeps its last one.  The
+    listed price is one more feed.  Every feed is asked at every poll of an asset, within buckets
+    seven spans long that also get the last span before them.
+    """
+    span = max_age_hours * 3_600_000_000
+    width = 7 * span
+    value = F.struct(F.col("priceUsd").cast("double").alias("price"), F.col("volumeUsd24Hr").cast("double").alias("volume"))
+    polled = quotes.where("id is not null and timestamp is not null").groupBy("id", "timestamp", "venue").agg(
+        F.max_by(F.struct("priceUsd", "volumeUsd24Hr"), "quote_id").alias("q")).select("id", "timestamp", "venue", "q.*")
+    polled = polled.where("priceUsd > 0 and volumeUsd24Hr > 0").select("id", "timestamp", F.lit(False).alias("listed"), "venue", value.alias("quote"))
+    listed = history.where("id is not null and timestamp is not null and priceUsd > 0").groupBy("id", "timestamp").agg(
+        F.max_by("priceUsd", "_id").alias("priceUsd"), F.lit(None).alias("volumeUsd24Hr")).select(
+        "id", "timestamp", F.lit(True).alias("listed"), F.lit(None).cast("string").alias("venue"), value.alias("quote"))
+
+    at = F.unix_micros("timestamp")
+    own = F.floor(at / width)
+    known = polled.union(listed).select("id", "listed", "venue", at.alias("at"), "quote", own.alias("own"), F.explode(
+        F.array_distinct(F.array(own, F.floor((at + span) / width)))).alias("bucket"))
+    polls = polled.select("id", own.alias("bucket"), at.alias("at")).distinct()
+    asked = polls.join(known.select("id", "bucket", "listed", "venue").distinct(), ["id", "bucket"])
+    rows = known.select("id", "bucket", "listed", "venue", "at", F.struct("at", "quote").alias("known"), F.lit(False).alias("asked")).unionByName(
+        asked.withColumns({"known": F.lit(None), "asked": F.lit(True)}))
+    upto = Window.partitionBy("id", "bucket", "listed", "venue").orderBy("at").rangeBetween(Window.unboundedPreceding, 0)
+    newest = rows.withColumn("known", F.last("known", ignorenulls=True).over(upto)).where(F.col("asked") & (F.col("at") - F.col("known.at") <= span))
+
+    price, volume = F.col("known.quote.price"), F.col("known.quote.volume")
+    venue = lambda column: F.when(~F.col("listed"), column)
+    return newest.groupBy("id", "at").agg(
+        F.count_if(~F.col("listed")).alias("venues"), (F.sum(venue(price * volume)) / F.sum(venue(volume))).alias("price_usd"),
+        F.min(venue(price)).alias("low_usd"), F.max(venue(price)).alias("high_usd"), F.max(F.when(F.col("listed"), price)).alias("listed_price_usd"),
+    ).select("id", F.timestamp_micros("at").alias("timestamp"), "venues", "price_usd", "low_usd", "high_usd", "listed_price_usd",
+             (F.col("price_usd") / F.col("listed_price_usd")).alias("ratio"))

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertape.functions.casts import utc_day
+from tickertape.functions.ordering import newest_first
+from tickertape.operators.holdings import distinct_holdings
 
 
 def asset_closes(history: DataFrame, *columns: str) -> DataFrame:
@@ -46,3 +48,33 @@ def market_index_daily(history: DataFrame) -> DataFrame:
     # One row for each day from here on.
     growth = F.product(1 + F.coalesce("daily_return", F.lit(0.0))).over(Window.orderBy("day"))
     return days.withColumn("index_level", 100 * growth)
+
+
+def portfolio_risk_report(holdings: DataFrame, history: DataFrame) -> DataFrame:
+    """Per account: what its present holdings would have lost on the worst stored day, and on the worst one in twenty.
+
+    A holding stands for the asset that last had its symbol.  An asset's daily losses per dollar
+    become one list, and an account's quantities of an asset one sum, before the two meet.
+    """
+    by_day = Window.partitionBy("id").orderBy("day")
+    before = F.lag(F.struct("day", "priceUsd")).over(by_day)
+    closes = asset_closes(history, "priceUsd").withColumn("before", before)
+    loss = F.when(F.date_add("before.day", 1) == F.col("day"), 1 - F.col("priceUsd") / F.col("before.priceUsd"))
+    assets = closes.withColumn("loss", loss).groupBy("id").agg(
+        F.max_by("priceUsd", "day").alias("price"), F.collect_list(F.when(F.col("loss").isNotNull(), F.struct("day", "loss"))).alias("moves"))
+
+    named = history.where("symbol is not null and id is not null and timestamp is not null").groupBy("symbol").agg(
+        F.min_by("id", newest_first()).alias("id"))
+    held = distinct_holdings(holdings).where("quantity is not null and symbol is not null")
+    positions = held.groupBy("account_id", "symbol").agg(F.sum("quantity").alias("quantity")).join(named, "symbol")
+    valued = positions.join(assets, "id").select("account_id", (F.col("quantity") * F.col("price")).alias("value"), "moves")
+    # The entry without a day holds the value itself.
+    entries = F.concat(F.array(F.struct(F.lit(None).cast("date").alias("day"), F.lit(1.0).alias("loss"))), "moves")
+    days = valued.select("account_id", "value", F.inline(entries)).groupBy("account_id", "day").agg(
+        F.sum(F.col("value") * F.col("loss")).alias("usd"))
+    losses = F.sort_array(F.collect_list(F.when(F.col("day").isNotNull(), F.col("usd"))), asc=False)
+    accounts = days.groupBy("account_id").agg(
+        F.count("day").alias("days"), F.max(F.when(F.col("day").isNull(), F.col("usd"))).alias("value_usd"), losses.alias("losses"))
+    return accounts.where("days > 0").select(
+        "account_id", "days", "value_usd", F.get("losses", F.lit(0)).alias("worst_loss_usd"),
+        F.get("losses", (F.ceil(F.col("days") / 20) - 1).cast("int")).alias("value_at_risk_usd"))

@@ -251,6 +251,18 @@ def stale_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return quotes.stale_quotes(_history(spark, data_dir), tables.venue_quotes(spark, data_dir), 3)
 
 
+def consolidated_venue_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One price per asset and poll from all venues' quotes of the last 24 hours, beside the listed price."""
+    return quotes.consolidated_venue_prices(_history(spark, data_dir), tables.venue_quotes(spark, data_dir), 24)
+
+
+def downsample_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history made small: the last week whole, two weeks by the hour, older days as one row per asset."""
+    target = new_location(spark, "history-small")
+    maintenance.shrink_history(_history(spark, data_dir), f"{target}/rows", f"{target}/unkeyed", 7, 14)
+    return spark.read.parquet(f"{target}/rows").drop(store.SNAPSHOT_DATE)
+
+
 def price_series_gaps_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol and day, the stored instants at which it has no price: the holes of its chart."""
     return series.price_series_gaps_by_symbol(_history(spark, data_dir))
@@ -301,6 +313,11 @@ def holdings_gain_since_update(spark: SparkSession, data_dir: str) -> DataFrame:
     return hold.holdings_gain_since_update(tables.holdings(spark, data_dir), _history(spark, data_dir))
 
 
+def portfolio_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each account's present holdings could lose in a day, by every stored day's price changes."""
+    return risk.portfolio_risk_report(tables.holdings(spark, data_dir), _history(spark, data_dir))
+
+
 def holdings_unmatched_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holding symbols with no exact stored symbol, with loose matches."""
     return hold.holdings_unmatched_symbols(tables.holdings(spark, data_dir), _history(spark, data_dir))
@@ -359,6 +376,13 @@ def backfill_history_from_files(spark: SparkSession, data_dir: str) -> DataFrame
     return maintenance.read_backfilled_history(spark, target)
 
 
+def recover_split_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refines the responses that landed pretty-printed over several lines, which publishing has to skip."""
+    target = new_location(spark, "recovered")
+    maintenance.recover_split_responses(tables.response_lines(spark, data_dir), f"{target}/history", f"{target}/quarantine", ACTOR, STARTED_AT)
+    return maintenance.read_recovered_history(spark, f"{target}/history")
+
+
 def append_history_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Appends the refined topic batch to the history; a retry replaces it."""
     log = new_location(spark, "history-log")

@@ -42,12 +42,12 @@ def microsecond_timestamps(spark: SparkSession):
             spark.conf.set(_TIMESTAMP_TYPE_CONF, previous)
 
 
-def with_snapshot_date(df: DataFrame) -> DataFrame:
-    """Adds `snapshotDate`, the UTC date of `timestamp` (null when the timestamp is)."""
-    return df.withColumn(SNAPSHOT_DATE, utc_day(F.col("timestamp")))
+def with_snapshot_date(df: DataFrame, time: str = "timestamp") -> DataFrame:
+    """Adds `snapshotDate`, the UTC date of the column `time` (null when the time is)."""
+    return df.withColumn(SNAPSHOT_DATE, utc_day(F.col(time)))
 
 
-def write_by_date(df: DataFrame, path: str) -> None:
+def write_by_date(df: DataFrame, path: str, time: str = "timestamp") -> None:
     """Writes a whole table partitioned by snapshot date, replacing what was at `path`.
 
     Rows are rebalanced by date before writing: each task writes one or a few date
@@ -55,10 +55,10 @@ def write_by_date(df: DataFrame, path: str) -> None:
     small ones, without a sampling pass over the input.  Sorting by time inside each
     file keeps row-group statistics tight for time filters.
     """
-    out = with_snapshot_date(df)
+    out = with_snapshot_date(df, time)
     with microsecond_timestamps(df.sparkSession):
         (out.hint("rebalance", SNAPSHOT_DATE)
-            .sortWithinPartitions(SNAPSHOT_DATE, "timestamp")
+            .sortWithinPartitions(SNAPSHOT_DATE, time)
             .write.mode("overwrite").partitionBy(SNAPSHOT_DATE).parquet(path))
 
 
