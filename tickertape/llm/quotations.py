@@ -10,12 +10,12 @@ follow their originals up to the message that began the conversation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _MARKS = r"^(?:\s*>)+"
 _SILENT = r"^\s*$|^\s*On .{1,200} wrote:\s*$"
-# A passage that more messages say than this stands for the first of them alone.
+# Passages that more messages hold than this are compared by kinds of messages.
 FREQUENT = 50
 # The last bits of a passage's hash hold its length.
 _LENGTH = (1 << 16) - 1
@@ -108,53 +108,78 @@ def _passages(messages: DataFrame, message_id: str, text: str) -> DataFrame:
                        F.array_distinct(_hashed(F.concat(lines, F.col("runs"), F.col("whole")))).alias("held"))
 
 
-def _keys(level: Column) -> Column:
-    """Keys of what is said at a level: each passage, each with all of the next level, and everything from there on."""
-    said = F.transform(F.filter("held", lambda p: p["level"] == level), lambda p: p["words"])
-    below = F.get(F.filter("levels", lambda p: p["level"] == level + 1), F.lit(0))["words"]
-    return F.concat(said, F.transform(said, lambda words: F.xxhash64(words, below)), F.array(_from_level(F.col("levels"), level)))
+def _weight(keys: Column) -> Column:
+    return F.aggregate(keys, F.lit(0).cast("long"), lambda total, key: total + key.bitwiseAND(_LENGTH))
 
 
-def link_by_passages(replies: DataFrame, passages: DataFrame) -> DataFrame:
+def _placed(up: Column) -> Column:
+    """(key, own) of what is held from level `up` on; a key also tells how far below `up` its passage stands, `own` if at `up`."""
+    return F.transform(F.filter("held", lambda p: p["level"] >= up), lambda p: F.struct(
+        F.xxhash64(p["words"], p["level"] - up).bitwiseAND(~_LENGTH).bitwiseOR(p["words"].bitwiseAND(_LENGTH)).alias("key"),
+        (p["level"] == up).alias("own")))
+
+
+def link_by_passages(replies: DataFrame, passages: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     """message_id and reply_to of those `replies` that quote parts of a known message.
 
     An original says at least half of what is quoted at its level.  The one that holds most of
-    the quotation counts, then the nearest level, then the first message.
+    the quotation counts, then the nearest level, then the first message.  Messages that hold a
+    passage known to at most `frequent` ones are compared one by one; `_link_by_common` finds
+    the rest, so the links do not depend on that number.
     """
-    said = passages.where(F.exists("held", lambda p: p["level"] == 0))
-    beginnings = F.transform("levels", lambda p, i: F.xxhash64(F.slice("levels", 1, i + 1)))
-    said = said.select(F.col("message_id").alias("original"), F.explode(F.array_distinct(F.concat(_keys(F.lit(0)), beginnings))).alias("key"))
-    first = said.groupBy("key").agg(F.min("original").alias("first"), F.count(F.lit(1)).alias("times"))
-
     levels = F.filter(F.transform("levels", lambda p: p["level"]), lambda level: level > 0)
-    asked = replies.select("message_id", "levels", "held", F.explode(levels).alias("up"))
-    asked = asked.select("message_id", "up", F.explode(F.array_distinct(_keys(F.col("up")))).alias("key")).join(first, "key").checkpoint()
-    several = F.col("times").between(2, FREQUENT)
-    met = asked.where(~several).select("message_id", "up", F.col("first").alias("original")).union(
-        asked.where(several).select("message_id", "up", "key").join(said, "key").select("message_id", "up", "original"))
-    met = met.where(F.col("original") < F.col("message_id")).distinct()
-
-    def weight(words: Column) -> Column:
-        return F.aggregate(words, F.lit(0).cast("long"), lambda total, w: total + w.bitwiseAND(_LENGTH))
-
-    def placed(held: str, up: Column) -> Column:
-        """Passages as numbers that also tell their level, seen from `up` levels higher."""
-        return F.transform(F.filter(held, lambda p: p["level"] >= up), lambda p: F.xxhash64(
-            p["words"], p["level"] - up).bitwiseAND(~_LENGTH).bitwiseOR(p["words"].bitwiseAND(_LENGTH)))
-
-    def own(held: str, up: Column) -> Column:
-        return F.transform(F.filter(held, lambda p: p["level"] == up), lambda p: p["words"])
-
-    up = F.col("up")
-    both = met.join(replies.select("message_id", "levels", "held"), "message_id").join(
-        passages.select(F.col("message_id").alias("original"), F.col("held").alias("theirs")), "original")
-    both = both.select(
-        "message_id", "original", "up", weight(F.array_intersect(placed("held", up), placed("theirs", F.lit(0)))).alias("same"),
-        weight(F.array_intersect(own("held", up), own("theirs", F.lit(0)))).alias("said"), weight(own("levels", up)).alias("quoted"))
-    both = both.where(2 * F.col("said") >= F.col("quoted"))
-    top = both.groupBy("message_id").agg(F.max(F.struct("same", (-up).alias("up"))).alias("top"))
-    return both.join(top, "message_id").where((F.col("same") == F.col("top.same")) & (-up == F.col("top.up"))).groupBy(
-        "message_id").agg(F.min("original").alias("reply_to"))
+    quoted = replies.select("message_id", "levels", "held", F.explode(levels).alias("up")).select(
+        "message_id", "up", _placed(F.col("up")).alias("placed"),
+        _weight(F.transform(F.filter("levels", lambda p: p["level"] == F.col("up")), lambda p: p["words"])).alias("quoted"))
+    asked = quoted.select("message_id", "up", "quoted", F.inline("placed"))
+    known = passages.where(F.exists("held", lambda p: p["level"] == 0)).select(
+        F.col("message_id").alias("original"), F.transform(_placed(F.lit(0)), lambda p: p["key"]).alias("theirs"))
+    holders = known.select("original", F.explode("theirs").alias("key")).join(asked.select("key").distinct(), "key", "left_semi")
+    times = holders.groupBy("key").agg(F.count(F.lit(1)).alias("times")).checkpoint()
+    asked = asked.join(times, "key").checkpoint()
+
+    rare = F.col("times") <= frequent
+    met = asked.where(rare).select("message_id", "up", "key").join(holders, "key").where("original < message_id").select(
+        "message_id", "up", "original").distinct()
+    both = met.join(quoted, ["message_id", "up"]).join(known, "original")
+    said = lambda which: _weight(F.array_intersect(F.transform(which, lambda p: p["key"]), "theirs"))
+    both = both.select("message_id", "up", "original", "quoted", said(F.col("placed")).alias("same"),
+                       said(F.filter("placed", lambda p: p["own"])).alias("said"))
+    best = _best(both.where("2 * said >= quoted")).checkpoint()
+
+    # What is left to find holds common passages alone, so it can't hold more of them than are quoted.
+    common = asked.where(~rare).groupBy("message_id", "up", "quoted").agg(
+        F.array_sort(F.collect_set(F.struct("key", "own"))).alias("common"))
+    common = common.join(best.select("message_id", "same"), "message_id", "left").where(
+        _weight(F.transform("common", lambda p: p["key"])) >= F.coalesce("same", F.lit(0))).drop("same").checkpoint()
+    if not common.isEmpty():
+        best = _best(best.unionByName(_link_by_common(common, holders.join(times.where(~rare), "key"))))
+    return best.select("message_id", F.col("original").alias("reply_to"))
+
+
+def _best(links: DataFrame) -> DataFrame:
+    """Of each message's links (same, up, original) the one that counts."""
+    return links.groupBy("message_id").agg(F.min(F.struct((-F.col("same")).alias("same"), "up", "original")).alias("l")).select(
+        "message_id", (-F.col("l.same")).alias("same"), "l.up", "l.original")
+
+
+def _link_by_common(asked: DataFrame, holders: DataFrame) -> DataFrame:
+    """Links (message_id, same, up, original) by passages that many messages hold.
+
+    Messages that hold the same ones of them are one kind, and so are quotations.  Kinds are
+    compared instead of messages.  Of the kinds that fit a quotation, one counts only if it
+    began before all that hold more.
+    """
+    kinds = holders.groupBy("original").agg(F.array_sort(F.collect_set("key")).alias("theirs")).groupBy("theirs").agg(
+        F.min("original").alias("original")).select("original", F.explode("theirs").alias("key"))
+    asked = asked.withColumn("kind", F.xxhash64("common", "quoted"))
+    quotations = asked.select("kind", "quoted", "common").distinct().select("kind", "quoted", F.inline("common"))
+    weight = F.col("key").bitwiseAND(_LENGTH)
+    fits = quotations.join(kinds, "key").groupBy("kind", "quoted", "original").agg(
+        F.sum(weight).alias("same"), F.sum(F.when(F.col("own"), weight).otherwise(0)).alias("said")).where("2 * said >= quoted")
+    fuller = Window.partitionBy("kind").orderBy(F.desc("same"), "original").rowsBetween(Window.unboundedPreceding, -1)
+    fits = fits.withColumn("before", F.min("original").over(fuller)).where("before is null or original < before")
+    return asked.join(fits.select("kind", "original", "same"), "kind").where("original < message_id").select("message_id", "same", "up", "original")
 
 
 def conversations(messages: DataFrame, message_id: str = "message_id", text: str = "text") -> DataFrame:
