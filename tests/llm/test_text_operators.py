@@ -138,3 +138,11 @@ def test_filters_find_every_gram_they_hold(count):
     filters = language_id.LanguageFilters.build(typical)
     for i, codes in enumerate(typical.values()):
         assert ((filters.masks(codes)[:, i // 8] >> (i % 8)) & 1).all()
+
+
+def test_open_proposals_are_told_apart_by_form_and_surroundings(spark):
+    personal = ["my new mobile 555 0142 works", "reach jo.li (at) mail-host.net", "her phone: 5550177", "fax 555 0163 at work", "ask kim [at] shop.example"]
+    ordinary = ["order 5550100 shipped", "see page 1234567 of it", "x@override", "looked (at) her", "commit 3f9ac5550100", "took 8400123 steps",
+                "deadbeef0123456789 is a hash", "invoice 7700123 is paid", "the total 1200300 is right", "stay (at) home."]
+    rows = personal_data.find(_frame(spark, personal + ordinary)).orderBy("doc_id").collect()
+    assert [bool(r.added) for r in rows] == [True] * len(personal) + [False] * len(ordinary)

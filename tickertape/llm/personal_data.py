@@ -3,8 +3,9 @@
 E-mail and IP addresses, card numbers and phone numbers that pass their format's own test are
 always reported.  Besides, two generous generators propose every stretch that might be a
 contact address or a number of a person.  Boosted trees, trained on the proposals that the
-strict tests settle either way, judge the rest by form and surroundings.  A proposal is
-reported if its probability reaches a threshold calibrated on proposals kept out of training.
+strict tests settle either way and on labelled examples, judge the rest by form and
+surroundings.  A proposal is reported if its probability reaches its kind's threshold, which is
+calibrated on proposals kept out of training.
 Numbers side by side look like one, so neighbouring groups of its digits are judged too, and the
 most probable ones that do not overlap are reported.
 """
@@ -28,11 +29,13 @@ BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 NUMBER_LIKE = r"[0-9](?:[\x20().:/-]{0,2}+[0-9]){6,}+"
 ADDRESS_LIKE = r"(?<![^\x20\n\t<>(),;])[^\x20\n\t<>(),;@]++(?:@|\x20?[(\[]at[)\]]\x20?)[^\x20\n\t<>(),;@]++"
 CARD_FORM = r"^(?:[0-9]{12,19}|[0-9]{4}(?:[\x20-][0-9]{4}){2,3}(?:[\x20-][0-9]{1,3})?|[0-9]{4}[\x20-][0-9]{6}[\x20-][0-9]{4,5})$"
+# The second half of an address names a host.
+DOMAIN = r"(?:@|[(\[]at[)\]]\x20?)[^@]*[\p{L}0-9]\.\p{L}{2,}[.!?]?$"
 DATE_OR_TIME = r"[0-9]:[0-9]|(?<![0-9])[12][0-9]{3}[-/][01]?[0-9][-/][0-3]?[0-9](?![0-9])|(?:[0-9]+\.){3}"
 SHORTEST, LONGEST = 7, 19
 SURROUNDINGS = 24
 FEATURES = ["digits", "letters", "length", "separators", "groups", "first_group", "dots", "has_at", "plus_before",
-            "named_before", "money_before", "word_after", "valid_card"]
+            "named_before", "money_before", "word_after", "valid_card", "domain", "glued"]
 
 
 def _digits(text: Column) -> Column:
@@ -148,56 +151,65 @@ def with_features(rows: DataFrame) -> DataFrame:
         "groups": F.size(F.split(value, "[^0-9]+")), "first_group": F.length(F.regexp_extract(value, "^[0-9]*", 0)),
         "dots": F.length(value) - F.length(F.replace(value, F.lit("."), F.lit(""))), "has_at": F.contains(value, F.lit("@")),
         "plus_before": before.rlike(r"\+$"), "named_before": before.rlike("phone|mobile|tel|fax|call|card|mail|contact|ssn|account"),
-        "money_before": before.rlike(r"[$€£#]\s*$|order|item|page|isbn|year"), "word_after": F.col("p.after").rlike(r"^\p{L}"),
-        "valid_card": _valid_card(value),
+        "money_before": before.rlike(r"[$€£#]\s*$|order|item|page|isbn|year|invoice|total"), "word_after": F.col("p.after").rlike(r"^\p{L}"),
+        "valid_card": _valid_card(value), "domain": value.rlike(DOMAIN),
+        # Digits next to a letter are part of a longer word, such as a hexadecimal string.
+        "glued": F.col("p.before").rlike(r"[\p{L}_]$") | F.col("p.after").rlike(r"^[\p{L}_]"),
     }
     overlaps = F.exists("base", lambda b: (b["start"] < F.col("p.end")) & (b["end"] > F.col("p.start")))
-    refuted = (F.col("p.kind") == "number") & (
+    refuted = (F.col("p.kind") == "number") & (made["glued"] |
         (digits.between(13, 19) & ~(value.rlike(CARD_FORM) & _valid_card(value))) | value.rlike(r"^[0-9]+(?:\.[0-9]+){3}$") | value.rlike("^[12][0-9]{3}[-/][01]?[0-9][-/][0-3]?[0-9]"))
     known = F.when(overlaps, 1.0).when(refuted, 0.0)
     return rows.withColumns({name: column.cast("double") for name, column in made.items()} | {"known": known})
 
 
-def examples(spark: SparkSession, count: int = 600) -> DataFrame:
-    """Features of proposals in made-up sentences, the same in every run, that the strict tests settle."""
+def examples(spark: SparkSession, count: int = 2400) -> DataFrame:
+    """Features of labelled proposals in made-up sentences, the same in every run."""
     rows = spark.range(0, count, 1, 1).withColumn("number", F.format_string("4%014d", F.pmod(F.xxhash64("id"), F.lit(10**14))))
     ends = F.array(*[F.lit(str(i)) for i in range(10)])
     right = F.filter(ends, lambda end: F.call_function("luhn_check", F.concat("number", end)))[0]
     wrong = F.filter(ends, lambda end: ~F.call_function("luhn_check", F.concat("number", end)))[0]
     phone = F.regexp_replace("number", "^.{5}(.{3})(.{3})(.{4})$", "+1 $1 $2-$3")
-    kind = F.col("id") % 6
-    text = (F.when(kind == 0, F.concat(F.lit("please call "), phone, F.lit(" today")))
-            .when(kind == 1, F.concat(F.lit("my card "), "number", right, F.lit(" is new")))
-            .when(kind == 2, F.concat(F.lit("write to user"), "number", F.lit("@example.org soon")))
-            .when(kind == 3, F.concat(F.lit("seen "), phone, F.lit(" there")))
-            .otherwise(F.concat(F.when(kind == 4, "order ").otherwise("number "), "number", wrong, F.lit(" shipped"))))
-    return with_features(propose(rows.select(text.alias("text"))).select("base", F.explode("proposed").alias("p")))
+    short = F.regexp_replace(F.substring("number", 6, 7), "^(.{3})", F.when(F.col("id") % 5 < 2, "$1 ").otherwise("$1"))
+    name = F.concat(F.lit("user"), F.substring("number", 9, 4))
+    sentences = [
+        (1, "please call ", phone, " today"), (1, "my card ", F.concat("number", right), " is new"), (1, "seen ", phone, " there"),
+        (1, "write to ", F.concat(name, F.lit("@example.org")), " soon"), (1, "write to ", F.concat(name, F.lit(" (at) example.org")), " soon"),
+        (1, "my phone is ", short, " at home"), (1, "mobile ", short, ""),
+        (0, "order ", F.concat("number", wrong), " shipped"), (0, "number ", F.concat("number", wrong), " shipped"),
+        (0, "order ", short, " shipped"), (0, "it took ", short, " steps"), (0, "see page ", short, " of it"),
+        (0, "the mark ", F.concat(name, F.lit("@override")), " is set"), (0, "", F.concat(name, F.lit(" (at) home")), " again"),
+    ]
+    texts = F.array(*[F.struct(F.lit(float(label)).alias("label"), F.concat(F.lit(before), value, F.lit(after)).alias("text"))
+                      for label, before, value, after in sentences])
+    made = rows.select(F.get(texts, (F.col("id") % len(sentences)).cast("int")).alias("made")).select("made.*")
+    return with_features(propose(made).select("label", "base", F.explode("proposed").alias("p"))).withColumn("known", F.col("label"))
 
 
-def fit(proposals: DataFrame, sample: int = 20_000, precision: float = 0.95) -> tuple[GBTClassificationModel, float] | None:
-    """Boosted trees and the lowest probability at which `precision` of the settled proposals are personal data.
+def fit(proposals: DataFrame, sample: int = 20_000, precision: float = 0.95) -> tuple[GBTClassificationModel, dict[str, float]]:
+    """Boosted trees and, for each kind, the lowest probability at which `precision` of the settled proposals are personal data.
 
-    Trained on about `sample` settled proposals, of which a fifth is kept out to calibrate the
-    threshold.  None if the settled proposals are all of one sort, or no threshold is good enough.
+    Trained on `examples` and about `sample` settled proposals, of which a fifth is kept out to
+    calibrate the thresholds.  A kind for which no threshold is good enough has none.
     """
     settled = proposals.where(F.col("known").isNotNull())
-    sizes = {row.known: row["count"] for row in settled.groupBy("known").count().collect()}
-    if min(sizes.get(0.0, 0), sizes.get(1.0, 0)) < 10:
-        return None
     place = F.pmod(F.xxhash64("p.value", "p.before"), F.lit(1 << 20)) / (1 << 20)
-    share = min(1.0, sample / sum(sizes.values()))
-    chosen = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(
-        settled.withColumn("place", place).where(F.col("place") < share)).select("features", "known", "place")
-    model = GBTClassifier(labelCol="known", maxIter=10, maxDepth=3, seed=7).fit(chosen.where(F.col("place") < 0.8 * share))
-    tested = model.transform(chosen.where(F.col("place") >= 0.8 * share))
-    steps = tested.groupBy(F.floor(vector_to_array("probability")[1] * 20).alias("step")).agg(
-        F.sum("known").alias("right"), F.count(F.lit(1)).alias("all")).orderBy(F.desc("step")).collect()
-    threshold, right, all_ = None, 0, 0
+    share = min(1.0, sample / max(1, settled.count()))
+    columns = ["p", "known", *FEATURES]
+    rows = settled.withColumn("place", place).where(F.col("place") < share).select(*columns, (F.col("place") / share).alias("place"))
+    rows = rows.union(examples(proposals.sparkSession).select(*columns, place.alias("place")))
+    chosen = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows).select("p.kind", "features", "known", "place")
+    model = GBTClassifier(labelCol="known", maxIter=10, maxDepth=4, seed=7).fit(chosen.where(F.col("place") < 0.8))
+    tested = model.transform(chosen.where(F.col("place") >= 0.8))
+    steps = tested.groupBy("kind", F.floor(vector_to_array("probability")[1] * 20).alias("step")).agg(
+        F.sum("known").alias("right"), F.count(F.lit(1)).alias("all")).orderBy("kind", F.desc("step")).collect()
+    thresholds, sums = {}, {}
     for row in steps:
-        right, all_ = right + row.right, all_ + row["all"]
+        right, all_ = sums.get(row.kind, (0, 0))
+        sums[row.kind] = right, all_ = right + row.right, all_ + row["all"]
         if right >= precision * all_:
-            threshold = row.step / 20
-    return None if threshold is None else (model, max(threshold, 0.5))
+            thresholds[row.kind] = max(row.step / 20, 0.5)
+    return model, thresholds
 
 
 def find(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -209,14 +221,10 @@ def find(docs: DataFrame, text: str = "text") -> DataFrame:
     kept = propose(docs, text).withColumn("_row", F.monotonically_increasing_id()).checkpoint()
     runs = kept.select("_row", "base", F.explode("proposed").alias("p")).select("_row", F.col("p.start").alias("run"), "base", "p")
     proposals = with_features(runs)
-    # With the examples, a table with few settled proposals of its own is judged as well.
-    fitted = fit(proposals.select("p", "known", *FEATURES).union(examples(docs.sparkSession).select("p", "known", *FEATURES)))
-    span = "array<struct<kind:string,start:bigint,end:bigint>>"
-    if fitted is None:
-        return kept.drop("_row", "proposed").withColumn("added", F.array().cast(span))
-    model, threshold = fitted
+    model, thresholds = fit(proposals)
+    needed = F.coalesce(*[F.when(F.col("p.kind") == kind, least) for kind, least in thresholds.items()], F.lit(2.0))
     open_ones = proposals.union(with_features(parts(runs))).where(F.col("known").isNull())
     judged = model.transform(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(open_ones))
-    added = best_apart(judged.withColumn("chance", vector_to_array("probability")[1]).where(F.col("chance") >= threshold))
+    added = best_apart(judged.withColumn("chance", vector_to_array("probability")[1]).where(F.col("chance") >= needed))
     return kept.drop("proposed").join(added, "_row", "left").drop("_row").withColumn(
-        "added", F.coalesce(F.col("added"), F.array()).cast(span))
+        "added", F.coalesce(F.col("added"), F.array()).cast("array<struct<kind:string,start:bigint,end:bigint>>"))

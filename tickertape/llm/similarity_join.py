@@ -13,6 +13,7 @@ reports for each text its number of links and one of them.
 from __future__ import annotations
 
 import math
+import os
 from collections.abc import Iterator
 from functools import partial
 
@@ -216,6 +217,8 @@ def _tagged(docs: DataFrame) -> DataFrame:
 
 def _linked(tagged: DataFrame, doc_id: str, text: str) -> DataFrame:
     """_row, doc_id, class, class_id and n_links of every row; class is null for a text without words."""
+    if os.environ.get("PYTHONHASHSEED") == "random":
+        raise RuntimeError("PYTHONHASHSEED is random: workers would hash equal words differently; unset it or give a number")
     texts = tagged.select("_row", F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     signed = append_columns(texts, "text", _sign_batch, "key long, runs long, sign binary, bands array<long>", True).checkpoint()
     keyed = signed.where(F.col("key").isNotNull())
