@@ -14,15 +14,29 @@ from tickertape.llm.jobs import tokenizer_path
 from tickertape.session import new_location
 
 
+_USED = ["doc_id", "source", "text"]
+
+
+def _folded(docs: DataFrame) -> DataFrame:
+    """`docs` with all columns but the used ones in `_others`, where they clash with no column of an operator."""
+    others = [F.col(f"`{name}`") for name in docs.columns if name not in _USED]
+    return docs.select(*_USED, F.struct(F.lit(True).alias("_any"), *others).alias("_others"))
+
+
+def _unfolded(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """`rows` with the columns of `docs` again."""
+    return rows.select(*[F.col(name) if name in _USED else F.col("_others")[name].alias(name) for name in docs.columns])
+
+
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules, which are stricter for hosts that often fail them."""
     rates = quality.host_rates(quality.measure(docs.select("source", "text")))
-    return quality.judge(quality.measure(docs, drop_text=False), rates).where("kept").select(docs.columns)
+    return _unfolded(quality.judge(quality.measure(_folded(docs), drop_text=False), rates).where("kept"), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each class of similar ones."""
-    return similarity_join.one_of_each(docs)
+    return _unfolded(similarity_join.one_of_each(_folded(docs)), docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -35,8 +49,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     """Documents in the sources' target shares: some left out, some taken twice."""
     sized = mixing.word_counts(mixing.with_order(docs.select("doc_id", "source", "text"))).checkpoint()
     selected, _ = mixing.selection(sized)
-    taken = mixing.with_copies(mixing.word_counts(mixing.with_order(docs), drop_text=False), selected)
-    return taken.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select(docs.columns)
+    taken = mixing.with_copies(mixing.word_counts(mixing.with_order(_folded(docs)), drop_text=False), selected)
+    return _unfolded(taken.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("copies")))), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
