@@ -195,17 +195,15 @@ def conversations(messages: DataFrame, message_id: str = "message_id", text: str
         passages = _passages(messages, message_id, text).checkpoint()
         parts = link_by_passages(passages.join(unknown, "message_id", "left_semi"), passages).withColumnRenamed("reply_to", "part_of")
         linked = linked.join(parts, "message_id", "left").withColumn("reply_to", F.coalesce("reply_to", "part_of")).checkpoint()
-    # Each round doubles how far up every message has looked.  A repeated message_id takes its smallest link.
+    # Each round doubles how far up a message has looked, until it meets one that knows its root.  A repeated message_id takes its smallest link.
     steps = linked.where(F.col("message_id").isNotNull()).groupBy("message_id").agg(F.min("reply_to").alias("up"))
-    steps = steps.select("message_id", F.coalesce("up", "message_id").alias("up"), F.col("up").isNotNull().cast("int").alias("depth")).checkpoint()
-    while True:
-        above = steps.select(F.col("message_id").alias("_id"), F.col("up").alias("_up"), F.col("depth").alias("_depth"))
-        further = steps.join(above, F.col("up") == F.col("_id")).select(
-            "message_id", F.col("_up").alias("up"), (F.col("depth") + F.col("_depth")).alias("depth"), (F.col("_up") != F.col("up")).alias("moved")).checkpoint()
-        moved = further.where("moved").limit(1).count()
-        steps = further.drop("moved")
-        if not moved:
-            break
-    found = steps.withColumnRenamed("message_id", "_id")
+    steps = steps.select("message_id", F.coalesce("up", "message_id").alias("up"), F.col("up").isNotNull().cast("int").alias("depth"),
+                         F.col("up").isNull().alias("done")).checkpoint()
+    while not steps.where("not done").isEmpty():
+        above = steps.select(F.col("message_id").alias("_id"), F.col("up").alias("_up"), F.col("depth").alias("_depth"), F.col("done").alias("_done"))
+        further = steps.where("not done").join(above, F.col("up") == F.col("_id")).select(
+            "message_id", F.col("_up").alias("up"), (F.col("depth") + F.col("_depth")).alias("depth"), F.col("_done").alias("done"))
+        steps = steps.where("done").union(further).checkpoint()
+    found = steps.drop("done").withColumnRenamed("message_id", "_id")
     return linked.join(found, F.col("message_id") == F.col("_id"), "left").select(
         "message_id", F.col("up").alias("conversation_id"), F.coalesce("depth", F.lit(0)).alias("depth"), "reply_to", "own_text")
