@@ -6,6 +6,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from tickertape.llm import language_id, personal_data, quality, secret_scan
@@ -122,6 +123,19 @@ def test_a_table_of_one_text_is_judged_too(spark):
     assert sorted(text[s.start:s.end] for s in found.added) == ["4111111111111111", "5500000000000004"]
 
 
+def test_trees_learn_from_every_settled_proposal(spark):
+    # Made-up proposals: 200,000 different numbers that are not personal, and one repeated phone number of a form of its own.
+    rare = F.col("id") >= 200_000
+    form = dict.fromkeys(personal_data.FEATURES, 12.0)
+    proposal = F.struct(
+        F.lit("number").alias("kind"), F.lit(0).cast("long").alias("start"), F.lit(9).cast("long").alias("end"),
+        F.when(rare, "555 0142").otherwise(F.col("id").cast("string")).alias("value"), F.lit("").alias("before"), F.lit("").alias("after"))
+    rows = spark.range(0, 220_000, 1, 1).select(proposal.alias("p"), rare.cast("double").alias("known"), *[
+        (F.lit(value) + F.when(rare, 28 if name == "first_group" else 0).otherwise(0)).alias(name) for name, value in form.items()])
+    model, _ = personal_data.fit(rows)
+    assert [model.predict(Vectors.dense([*(form | {"first_group": first}).values()])) for first in (12.0, 40.0)] == [0, 1]
+
+
 def test_language_of_held_out_texts_and_of_texts_without_letters(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text", "lang")
     filters = language_id.fit(docs.where(~language_id.held_out()))
