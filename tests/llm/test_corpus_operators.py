@@ -6,10 +6,11 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tickertape.llm import cutting_stock, mixing, neighbours, packing, quotations, sharding, similarity_join
+from tickertape.llm import cutting_stock, mixing, neighbours, packing, quotations, sharding, similarity_join, tokens
 
 random.seed(8)
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
@@ -133,6 +134,20 @@ def test_packed_pieces_hold_the_ids_of_every_text(spark, small_dir):
         assert own.offset.tolist() == [0, *np.cumsum(own.length)[:-1]] and own.length.sum() <= 4096
 
 
+def test_a_word_is_encoded_once_whatever_its_case_and_the_signs_around_it():
+    encoder = tokens.WordEncoder(TOKENIZER)
+    list(encoder.encode(pa.array(["École, ÉCOLE. (école)", None, "école12! ECOLE"])))
+    assert set(encoder.known) == {"", "école", "ecole", ",", ".", "(", ")", "1", "2", "!"}
+
+
+def test_every_character_gets_the_ids_of_the_vocabulary():
+    encoder = tokens.WordEncoder(TOKENIZER)
+    # Made-up texts: each character alone, doubled, and between letters, digits and signs.
+    texts = [f"x{c}y {c} 1{c}2 .{c}, {c}{c} A{c}" for c in map(chr, [*range(1, 0x3100), 0xAC00, 0xFF21, 0x1F600])]
+    for text, ids in zip(texts, encoder.encode(pa.array(texts)), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == encoder.full.encode(text, add_special_tokens=False).ids, text
+
+
 def test_nearest_vectors_are_found_with_and_without_equal_lengths(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(3000, 20)) * rng.uniform(0.5, 2, (3000, 1))

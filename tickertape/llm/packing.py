@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickertape.llm.batches import append_columns, as_bytes, once_per_worker
+from tickertape.llm.batches import append_columns, once_per_worker
 from tickertape.llm.cutting_stock import cut_patterns
 from tickertape.llm.tokens import _ID_BYTES, END_OF_TEXT, WordEncoder
 
@@ -42,7 +42,7 @@ def pieces(docs: DataFrame, tokenizer: str, text: str = "text", capacity: int =
     def kernel(texts: pa.Array) -> dict:
         encoder = once_per_worker(f"encoder {tokenizer}", lambda: WordEncoder(tokenizer))
         rows, totals = [], []
-        for ids in encoder.encode(data or b"" for data in as_bytes(texts)):
+        for ids in encoder.encode(texts):
             ids += end
             totals.append(len(ids) // _ID_BYTES)
             rows.append([{"start": at // _ID_BYTES, "length": len(part := ids[at:at + step]) // _ID_BYTES,
